@@ -46,3 +46,14 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/riskloom/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Materialise a DataFrame in the shared checkpoint folder and continue from the copy.
+
+    Used where a result feeds several later steps (fitting, tuning, testing): they read one
+    stable copy, and a lost executor costs a re-read instead of a recomputation."""
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_dir(df.sparkSession)}/riskloom/checkpoints")
+    return df.checkpoint(eager=True)
