@@ -57,7 +57,7 @@ FROM s
 """
 
 _TIERS = """
-       least(score / 100.0, 0.99) AS fraud_probability,
+       least(score::DOUBLE / 100, 0.99::DOUBLE) AS fraud_probability,
        CASE WHEN score >= 60 THEN 'HIGH' WHEN score >= 30 THEN 'MEDIUM' ELSE 'LOW' END AS risk_level,
        CASE WHEN score >= 60 THEN 'BLOCK' WHEN score >= 30 THEN 'REVIEW' ELSE 'APPROVE' END AS decision"""
 
