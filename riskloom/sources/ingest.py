@@ -25,8 +25,10 @@ LEDGER_TYPES = {
 }
 SCAN_COLUMNS = ("seq", "step", "type", "amount", "nameOrig", "oldbalanceOrg", "newbalanceOrig",
                 "nameDest", "oldbalanceDest", "newbalanceDest", "isFraud", "isFlaggedFraud")
-CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "",
-                    "emptyValue": "", "nanValue": "NaN", "mode": "PERMISSIVE"}
+# An unquoted empty cell is null and a quoted empty cell ("") the empty string: the null marker
+# is a control character that never occurs in ledger text, so only truly empty cells map to it.
+CSV_READ_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\u0001",
+                    "nanValue": "NaN", "mode": "PERMISSIVE"}
 
 # Up to this many rows a top-k plan is cheapest; beyond it rows are numbered in a distributed
 # way and filtered, so no single task merges a large top-k.
