@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import (
@@ -122,3 +122,40 @@ def rule_result_columns(x: RuleInputs, with_reasons: bool = True) -> dict[str, C
     if with_reasons:
         out["reasons"] = rule_reasons(x)
     return out
+
+
+RULE_FLAG = "_rule_{}"
+
+
+def with_rule_results(df: DataFrame, inputs: RuleInputs | None = None,
+                      with_reasons: bool = True, with_fired: bool = False,
+                      prefix: str = "") -> DataFrame:
+    """Add the rules' result columns in stages: one flag column per rule first, then the score
+    and reasons from the flags, then the tiers from the score. Each stage refers to the columns
+    of the previous one, so no rule condition is evaluated or generated twice.
+
+    Adds ``{prefix}score``, ``{prefix}fraud_probability``, ``{prefix}risk_level``,
+    ``{prefix}decision``, ``{prefix}method`` and optionally ``{prefix}reasons`` and
+    ``{prefix}fired``."""
+    table = rule_table(inputs or RuleInputs.from_columns())
+    flags = {RULE_FLAG.format(n): _fired(cond) for n, cond, _ in table}
+    staged = df.withColumns(flags)
+    flag = {n: F.col(RULE_FLAG.format(n)) for n, _, _ in table}
+    total = F.lit(0)
+    for n, _, _ in table:
+        total = total + F.when(flag[n], F.lit(RULE_POINTS[n])).otherwise(F.lit(0))
+    derived = {f"{prefix}score": total.cast("int")}
+    if with_reasons:
+        derived[f"{prefix}reasons"] = F.array_compact(
+            F.array(*[F.when(flag[n], reason) for n, _, reason in table]))
+    if with_fired:
+        derived[f"{prefix}fired"] = F.array_compact(
+            F.array(*[F.when(flag[n], F.lit(n)) for n, _, _ in table]))
+    staged = staged.withColumns(derived).drop(*flags)
+    score = F.col(f"{prefix}score")
+    staged = staged.withColumns({
+        f"{prefix}fraud_probability": rule_probability(score),
+        f"{prefix}risk_level": rule_risk_level(score),
+        f"{prefix}method": F.lit("rule_based"),
+    })
+    return staged.withColumn(f"{prefix}decision", decision_of(F.col(f"{prefix}risk_level")))

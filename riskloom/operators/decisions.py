@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.config import DEFAULT_THRESHOLD
-from riskloom.functions.rules import RuleInputs, decision_of, rule_result_columns
+from riskloom.functions.rules import decision_of, with_rule_results
 from riskloom.functions.tiers import model_risk_level, round4, rules_take_over
 from riskloom.operators.ranking import positions
 
 
 def rule_results(df: DataFrame, with_reasons: bool = True) -> DataFrame:
     """Adds score, fraud_probability, risk_level, decision, method (and reasons) of the rules."""
-    return df.withColumns(rule_result_columns(RuleInputs.from_columns(), with_reasons))
+    return with_rule_results(df, with_reasons=with_reasons)
 
 
 def version_threshold(cards: DataFrame, version: str) -> Column:
@@ -44,17 +44,20 @@ def hybrid(df: DataFrame, p: Column, threshold: Column) -> DataFrame:
     The rule result replaces the whole model record (probability, tier, decision, method) when
     there is no model result, or when the model says LOW and the rules say MEDIUM or HIGH.
     score and reasons are kept only on rule_based rows."""
-    rules = rule_result_columns(RuleInputs.from_columns(), with_reasons=True)
+    staged = with_rule_results(df, prefix="_rule_")
     model = model_results(p, threshold)
-    use_rules = rules_take_over(model["risk_level"], rules["risk_level"])
-    staged = df.withColumn("_use_rules", use_rules)
-    pick = {k: F.when(F.col("_use_rules"), rules[k]).otherwise(model[k])
-            for k in ("fraud_probability", "risk_level", "decision", "method")}
-    pick["fraud_probability"] = F.when(F.col("_use_rules"), round4(rules["fraud_probability"])) \
-        .otherwise(model["fraud_probability"])
-    pick["score"] = F.when(F.col("_use_rules"), rules["score"])
-    pick["reasons"] = F.when(F.col("_use_rules"), rules["reasons"])
-    return staged.withColumns(pick).drop("_use_rules")
+    staged = staged.withColumns({f"_model_{k}": v for k, v in model.items()})
+    staged = staged.withColumn("_use_rules", rules_take_over(F.col("_model_risk_level"),
+                                                            F.col("_rule_risk_level")))
+    use = F.col("_use_rules")
+    pick = {k: F.when(use, F.col(f"_rule_{k}")).otherwise(F.col(f"_model_{k}"))
+            for k in ("risk_level", "decision", "method")}
+    pick["fraud_probability"] = F.when(use, round4(F.col("_rule_fraud_probability"))) \
+        .otherwise(F.col("_model_fraud_probability"))
+    pick["score"] = F.when(use, F.col("_rule_score"))
+    pick["reasons"] = F.when(use, F.col("_rule_reasons"))
+    helper = [c for c in staged.columns if c.startswith(("_rule_", "_model_"))] + ["_use_rules"]
+    return staged.withColumns(pick).drop(*helper)
 
 
 def batch_ids(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import row_features as rf
 from riskloom.functions.numeric import no_nan
-from riskloom.functions.rules import RuleInputs, fired_rules, rule_reasons as reasons_of, rule_score as score_of
+from riskloom.functions.rules import with_rule_results
 from riskloom.operators import accounts, distribution, timeline
 from riskloom.operators.decisions import rule_results
 from riskloom.sources.tables import ledger
@@ -26,15 +26,13 @@ RULE_INPUTS = ("type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceD
 
 def rule_score(spark: SparkSession, root: str) -> DataFrame:
     """Score every transfer with the eight additive rules and list the rules that fired."""
-    x = RuleInputs.from_columns()
-    return ledger(spark, root, RULE_INPUTS).select(
-        "seq", score_of(x).alias("score"), fired_rules(x).alias("fired"))
+    rows = ledger(spark, root, RULE_INPUTS)
+    return with_rule_results(rows, with_reasons=False, with_fired=True).select("seq", "score", "fired")
 
 
 def rule_reasons(spark: SparkSession, root: str) -> DataFrame:
     """One explanation sentence per fired rule, in rule order."""
-    return ledger(spark, root, RULE_INPUTS).select(
-        "seq", reasons_of(RuleInputs.from_columns()).alias("reasons"))
+    return with_rule_results(ledger(spark, root, RULE_INPUTS)).select("seq", "reasons")
 
 
 def rule_decision(spark: SparkSession, root: str) -> DataFrame:

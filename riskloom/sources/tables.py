@@ -26,20 +26,29 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def unique_rows(df: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` for a table whose rows sharing a key are identical copies.
+
+    Rows are hash-partitioned on the key and the copies dropped with a hash aggregate inside
+    each partition; the result stays partitioned on the key, so a later join on it adds no
+    exchange."""
+    return df.repartition(key).distinct()
+
+
 def ledger(spark: SparkSession, root: str, columns=None) -> DataFrame:
     """Transfers, one row per seq, restricted to ``columns`` (seq always included)."""
     df = read_table(spark, root, "transfers")
     if columns is not None:
         df = df.select(*dict.fromkeys(["seq", *columns]))
-    return df.dropDuplicates(["seq"])
+    return unique_rows(df, "seq")
 
 
 def version_scores(spark: SparkSession, root: str, version: str) -> DataFrame:
     """One logged score per seq for a model version: (seq, probability, scored_at)."""
-    return (read_table(spark, root, "model_scores")
-            .filter(F.col("model_version") == version)
-            .select("seq", "probability", "scored_at")
-            .dropDuplicates(["seq"]))
+    scores = (read_table(spark, root, "model_scores")
+              .filter(F.col("model_version") == version)
+              .select("seq", "probability", "scored_at"))
+    return unique_rows(scores, "seq")
 
 
 def model_cards(spark: SparkSession, root: str) -> DataFrame:
@@ -48,7 +57,7 @@ def model_cards(spark: SparkSession, root: str) -> DataFrame:
 
 def requests(spark: SparkSession, root: str) -> DataFrame:
     """Scoring requests, one row per request_seq (redelivered copies are identical)."""
-    return read_table(spark, root, "transfer_requests").dropDuplicates(["request_seq"])
+    return unique_rows(read_table(spark, root, "transfer_requests"), "request_seq")
 
 
 def uploads(spark: SparkSession, root: str) -> DataFrame:

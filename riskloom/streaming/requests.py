@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import SERVING_FEATURES
-from riskloom.functions.rules import RuleInputs, rule_result_columns
+from riskloom.functions.rules import with_rule_results
 from riskloom.functions.tiers import round4
 from riskloom.operators.decisions import hybrid
 from riskloom.operators.training import align_columns, fraud_probability, model_inputs
@@ -65,13 +65,11 @@ def checked_requests(df: DataFrame) -> DataFrame:
 
 def rule_scored(df: DataFrame) -> DataFrame:
     """Accepted requests decided by the rules alone, as response records."""
-    rules = rule_result_columns(RuleInputs.from_columns(), with_reasons=True)
-    rules["fraud_probability"] = round4(rules["fraud_probability"])
-    return df.filter("accepted").select(
+    ruled = with_rule_results(df.filter("accepted"))
+    return ruled.select(
         "request_seq", rq.request_ids().alias("transaction_id"),
-        *[rules[k].alias(k) for k in ("fraud_probability", "risk_level", "decision", "method",
-                                        "score", "reasons")],
-        "received_at")
+        round4(F.col("fraud_probability")).alias("fraud_probability"),
+        "risk_level", "decision", "method", "score", "reasons", "received_at")
 
 
 def score_requests(df: DataFrame) -> DataFrame:
