@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from riskloom.config import tuning_grid
 from riskloom.operators.ranking import exclusive_prefix_sum
+from riskloom.session import cut_lineage
 
 F1_EPSILON = 1e-10
 
@@ -111,8 +112,10 @@ def score_points(pairs: DataFrame) -> DataFrame:
     counts = pairs.groupBy("score").agg(
         F.count_if(F.col("label") == 1).alias("pos"),
         F.count_if(F.col("label") != 1).alias("neg"))
-    return exclusive_prefix_sum(counts, ["score"],
-                                {"pos_below": "pos", "neg_below": "neg", "idx": None})
+    ranked = exclusive_prefix_sum(counts, ["score"],
+                                  {"pos_below": "pos", "neg_below": "neg", "idx": None})
+    # Curves read this table several times (totals, neighbours, points); keep one copy.
+    return cut_lineage(ranked)
 
 
 def _class_totals(points: DataFrame) -> tuple[Column, Column]:

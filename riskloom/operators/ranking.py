@@ -23,6 +23,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import cut_lineage
+
 BUCKET_COL = "_rank_bucket"
 
 
@@ -49,7 +51,8 @@ def range_buckets(df: DataFrame, column: str, buckets: int) -> DataFrame:
 
 def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str],
                          weights: dict[str, str | None],
-                         groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+                         groups: Sequence[str] = (), buckets: int | None = None,
+                         materialize: bool = True) -> DataFrame:
     """For each row add, per ``weights`` entry ``out -> weight column``, the sum of that weight
     over the rows of the same group that come strictly before it in ascending ``order_cols``
     order. A weight of None counts rows, which yields a 0-based position.
@@ -59,7 +62,9 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str],
     groups = list(groups)
     order_cols = list(order_cols)
     buckets = buckets or default_buckets(df)
-    staged = df
+    # The input feeds the quantile pass, the in-bucket windows and the bucket totals; one
+    # materialised copy keeps its upstream shuffles from running three times.
+    staged = cut_lineage(df) if materialize else df
     tmp_names = {}
     for i, (out, w) in enumerate(weights.items()):
         name = f"_rank_w{i}"
@@ -92,6 +97,8 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str],
 
 
 def positions(df: DataFrame, order_cols: Sequence[str], out: str = "position",
-              groups: Sequence[str] = (), buckets: int | None = None) -> DataFrame:
+              groups: Sequence[str] = (), buckets: int | None = None,
+              materialize: bool = True) -> DataFrame:
     """0-based position of each row in ascending ``order_cols`` order (within ``groups``)."""
-    return exclusive_prefix_sum(df, order_cols, {out: None}, groups=groups, buckets=buckets)
+    return exclusive_prefix_sum(df, order_cols, {out: None}, groups=groups, buckets=buckets,
+                                materialize=materialize)
