@@ -13,6 +13,7 @@ from riskloom.operators import encoding
 from riskloom.operators import evaluation as ev
 from riskloom.operators import training as tr
 from riskloom.operators.features import training_features
+from riskloom.operators.smote import SMOTE_FEATURES, smote
 from riskloom.session import cut_lineage, run_dir
 from riskloom.sources.tables import ledger
 
@@ -36,6 +37,15 @@ def split_ledger(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> Da
     return cut_lineage(split)
 
 
+def smote_oversample(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The train split balanced with synthetic fraud rows interpolated between each fraud row
+    and one of its five nearest fraud neighbours."""
+    rows = ledger(spark, root, TRAIN_COLUMNS)
+    train = tr.stratified_split(rows, seed=seed).filter(F.col("split") == "train")
+    out = smote(train, seed=seed)
+    return out.select("seq", "synthetic", "isFraud", *SMOTE_FEATURES)
+
+
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     train = stratified_split(spark, root).filter(F.col("split") == "train")
     return tr.class_weights(train)
