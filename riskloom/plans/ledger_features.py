@@ -16,6 +16,7 @@ from riskloom.functions.numeric import no_nan
 from riskloom.functions.rules import with_rule_results
 from riskloom.operators import accounts, distribution, timeline
 from riskloom.operators.decisions import rule_results
+from riskloom.session import cut_lineage
 from riskloom.sources.tables import ledger
 
 RULE_INPUTS = ("type", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
@@ -123,30 +124,36 @@ DEST_PROFILE_COLUMNS = ("dest_txn_count", "dest_avg_amount", "dest_std_amount",
                         "dest_max_amount", "dest_sum_amount")
 
 
+def account_rows(spark: SparkSession, root: str, columns) -> DataFrame:
+    """De-duplicated ledger columns, materialised once: the rows feed both the per-account
+    aggregate and the join back, which would otherwise scan and de-duplicate twice."""
+    return cut_lineage(ledger(spark, root, columns))
+
+
 def origin_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each transfer with its sender's whole-history amount profile."""
-    rows = ledger(spark, root, ["nameOrig", "amount"])
+    rows = account_rows(spark, root, ["nameOrig", "amount"])
     out = accounts.attach(rows, accounts.origin_profile_table(rows), "nameOrig")
     return out.select("seq", *ORIGIN_PROFILE_COLUMNS)
 
 
 def origin_fraud_history(spark: SparkSession, root: str) -> DataFrame:
     """Each transfer with its sender's fraud count and ratio, own row and later rows included."""
-    rows = ledger(spark, root, ["nameOrig", "isFraud"])
+    rows = account_rows(spark, root, ["nameOrig", "isFraud"])
     out = accounts.attach(rows, accounts.origin_fraud_table(rows), "nameOrig")
     return out.select("seq", "orig_fraud_count", "orig_fraud_ratio")
 
 
 def dest_profile(spark: SparkSession, root: str) -> DataFrame:
     """Each transfer with its receiver's whole-history amount profile."""
-    rows = ledger(spark, root, ["nameDest", "amount"])
+    rows = account_rows(spark, root, ["nameDest", "amount"])
     out = accounts.attach(rows, accounts.dest_profile_table(rows), "nameDest")
     return out.select("seq", *DEST_PROFILE_COLUMNS)
 
 
 def account_relative(spark: SparkSession, root: str) -> DataFrame:
     """Amount against the sender's and receiver's mean, and accounts seen only once."""
-    rows = ledger(spark, root, ["nameOrig", "nameDest", "amount"])
+    rows = account_rows(spark, root, ["nameOrig", "nameDest", "amount"])
     orig = accounts.origin_profile_table(rows).select("nameOrig", "orig_txn_count",
                                                        "orig_avg_amount")
     dest = accounts.dest_profile_table(rows).select("nameDest", "dest_txn_count",
@@ -158,8 +165,8 @@ def account_relative(spark: SparkSession, root: str) -> DataFrame:
 
 def interactions(spark: SparkSession, root: str) -> DataFrame:
     """Products of amount, type risk, sender balance change and sender fraud ratio."""
-    rows = ledger(spark, root, ["type", "amount", "oldbalanceOrg", "newbalanceOrig", "nameOrig",
-                                "isFraud"])
+    rows = account_rows(spark, root, ["type", "amount", "oldbalanceOrg", "newbalanceOrig",
+                                      "nameOrig", "isFraud"])
     out = accounts.attach(rows, accounts.origin_fraud_table(rows), "nameOrig")
     feats = rf.interactions(F.col("orig_fraud_ratio"))
     return out.select("seq", *[v.alias(k) for k, v in feats.items()])
@@ -195,15 +202,15 @@ def amount_percentile(spark: SparkSession, root: str) -> DataFrame:
 
 def account_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Each sender's transfers numbered in (step, seq) order, sorted by sender, step and seq."""
-    out = timeline.account_timeline(ledger(spark, root, ["nameOrig", "step"]))
+    out = timeline.account_timeline(account_rows(spark, root, ["nameOrig", "step"]))
     return out.select("seq", "nameOrig", "step", "txn_no").orderBy("nameOrig", "step", "seq")
 
 
 def time_since_last(spark: SparkSession, root: str) -> DataFrame:
-    out = timeline.account_timeline(ledger(spark, root, ["nameOrig", "step"]))
+    out = timeline.account_timeline(account_rows(spark, root, ["nameOrig", "step"]))
     return out.select("seq", "time_since_last_txn")
 
 
 def velocity_counts(spark: SparkSession, root: str) -> DataFrame:
-    out = timeline.account_timeline(ledger(spark, root, ["nameOrig", "step"]))
+    out = timeline.account_timeline(account_rows(spark, root, ["nameOrig", "step"]))
     return out.select("seq", *[v.alias(k) for k, v in timeline.velocity_columns().items()])
