@@ -8,7 +8,7 @@ instead of a global lag/lead.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import tuning_grid
@@ -79,22 +79,34 @@ def classification_report(pairs: DataFrame, threshold: float = 0.5) -> DataFrame
 
 
 def threshold_sweep(pairs: DataFrame, grid: list[float] | None = None) -> DataFrame:
-    """Precision, recall and F1 at each grid threshold, all from a single aggregation."""
+    """Precision, recall and F1 at each grid threshold.
+
+    Each pair falls in one grid bin (the number of thresholds at or below its score), so one
+    grouping by bin gives at most len(grid) + 1 rows; a pair is positive at threshold i exactly
+    when its bin exceeds i, so the counts per threshold are suffix sums over that small table."""
     grid = grid if grid is not None else tuning_grid()
-    y = F.col("label") == 1
-    aggs = []
-    for i, t in enumerate(grid):
-        pos = F.col("score") >= F.lit(t)
-        aggs += [F.count_if(y & pos).alias(f"tp{i}"), F.count_if(~y & pos).alias(f"fp{i}"),
-                 F.count_if(y & ~pos).alias(f"fn{i}")]
-    counts = pairs.select(*aggs)
-    rows = []
-    for i, t in enumerate(grid):
-        tp, fp, fn = F.col(f"tp{i}"), F.col(f"fp{i}"), F.col(f"fn{i}")
-        p, r = _div0(tp, tp + fp), _div0(tp, tp + fn)
-        rows.append(F.struct(F.lit(t).alias("threshold"), p.alias("precision"),
-                             r.alias("recall"), _div0(2 * p * r, p + r).alias("f1")))
-    return counts.select(F.inline(F.array(*rows)))
+    score = F.col("score")
+    bin_of = sum(F.when(score >= F.lit(t), F.lit(1)).otherwise(F.lit(0)) for t in grid)
+    bins = pairs.groupBy(bin_of.alias("bin")).agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
+    # One row per bin 0..len(grid); bin i < len(grid) carries threshold i.
+    axis = pairs.sparkSession.createDataFrame(
+        [(i, grid[i] if i < len(grid) else None) for i in range(len(grid) + 1)],
+        "bin int, threshold double")
+    upto = Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    table = axis.join(F.broadcast(bins), "bin", "left").fillna(0, ["pos", "neg"])
+    # A running sum over at most len(grid) + 1 rows: positives and negatives with bin <= i.
+    table = table.withColumns({"_pos_upto": F.sum("pos").over(upto),
+                               "_neg_upto": F.sum("neg").over(upto),
+                               "_P": F.sum("pos").over(Window.partitionBy()),
+                               "_N": F.sum("neg").over(Window.partitionBy())})
+    counts = table.filter(F.col("threshold").isNotNull()).select(
+        "bin", "threshold", (F.col("_P") - F.col("_pos_upto")).alias("tp"),
+        (F.col("_N") - F.col("_neg_upto")).alias("fp"), F.col("_pos_upto").alias("fn"))
+    tp, fp, fn = F.col("tp"), F.col("fp"), F.col("fn")
+    p, r = _div0(tp, tp + fp), _div0(tp, tp + fn)
+    return counts.orderBy("bin").select("threshold", p.alias("precision"), r.alias("recall"),
+                                        _div0(2 * p * r, p + r).alias("f1"))
 
 
 def best_grid_threshold(sweep: DataFrame, default: float = 0.5) -> DataFrame:

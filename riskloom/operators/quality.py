@@ -182,18 +182,34 @@ def column_profile(df: DataFrame) -> DataFrame:
     return stats.select(F.inline(F.array(*rows)))
 
 
-def approx_column_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """(column, approx_distinct): one HyperLogLog++ pass for every column, then an exact count
-    for the columns the sketch puts below ``exact_below``, which are cheap to count exactly."""
+def _value_text(field: T.StructField):
+    """A value as text that keeps distinct values distinct (0.0 and -0.0 are one value)."""
+    v = _valid(field)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        v = F.when(v == 0, F.lit(0.0)).otherwise(v)
+    return v.cast("string")
+
+
+def approx_column_profile(df: DataFrame, lg_k: int = 14, exact_below: int = 1000) -> DataFrame:
+    """(column, approx_distinct): one HyperLogLog sketch per column over the table unpivoted
+    into (column, value) pairs, then an exact count for the columns the sketch puts below
+    ``exact_below``, which are cheap to count exactly."""
     fields = df.schema.fields
-    approx = df.select(*[F.approx_count_distinct(_valid(f), rsd).alias(f.name) for f in fields])
-    first = approx.first()
-    small = [f for f in fields if first[f.name] <= exact_below]
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column"), _value_text(f).alias("value")) for f in fields
+    ])).alias("p")).select("p.column", "p.value")
+    # A DataSketches HLL sketch keeps one binary buffer per group (lg_k 14: about 0.8%
+    # relative standard error), merged map-side like any aggregate.
+    sketches = pairs.groupBy("column").agg(F.hll_sketch_agg("value", lg_k).alias("sketch"))
+    approx = {r["column"]: r["n"] for r in sketches.select(
+        "column", F.hll_sketch_estimate("sketch").alias("n")).collect()}
+    small = [f for f in fields if approx.get(f.name, 0) <= exact_below]
     exact = {}
     if small:
-        row = df.select(*[F.count_distinct(_valid(f)).alias(f.name) for f in small]).first()
-        exact = {f.name: row[f.name] for f in small}
-    values = [(f.name, int(exact.get(f.name, first[f.name]))) for f in fields]
+        names = [f.name for f in small]
+        exact = {r["column"]: r["n"] for r in pairs.filter(F.col("column").isin(*names))
+                 .groupBy("column").agg(F.count_distinct("value").alias("n")).collect()}
+    values = [(f.name, int(exact.get(f.name, approx.get(f.name, 0)))) for f in fields]
     return df.sparkSession.createDataFrame(values, "column string, approx_distinct bigint")
 
 
