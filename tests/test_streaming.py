@@ -64,3 +64,31 @@ def test_model_refresh_picks_latest_published_card(spark, landing):
     for r in accepted.select("request_seq", "received_at").collect():
         live = [v for p, v in cards if p <= r.received_at]
         assert got[r.request_seq] == (live[-1] if live else None)
+
+
+def test_model_scored_stream_obeys_tiers_and_matches_batch(spark, landing, medium):
+    from riskloom.plans import training as plans
+    from riskloom.operators.training import load_bundle
+    path, _ = plans.train_and_publish(spark, medium, path=run_dir(spark, "test-stream-bundle"))
+    model, card = load_bundle(spark, path)
+    bundle = st.ServingBundle(model=model, features=card.features, threshold=card.optimal_threshold,
+                              amount_mean=card.amount_mean, amount_std=card.amount_std,
+                              version="test")
+    out = run_dir(spark, "test-stream-ml")
+    st.start_model_scoring(spark, landing, bundle, out).awaitTermination()
+    streamed = st.read_output(spark, f"{out}/scored")
+    batch = st.model_scored(st.checked_requests(requests(spark, landing)), bundle)
+    cols = ["request_seq", "fraud_probability", "risk_level", "decision", "method"]
+    assert _rows(streamed, cols) == _rows(batch, cols)
+    rules = {r.request_seq: r for r in st.score_requests(requests(spark, landing)).collect()}
+    for r in streamed.collect():
+        if r.method == "ml":
+            p = r.fraud_probability
+            want = "LOW" if p < 0.30 else "MEDIUM" if p < card.optimal_threshold else "HIGH"
+            assert r.risk_level == want or abs(p - 0.30) < 1e-4 or abs(p - card.optimal_threshold) < 1e-4
+            assert not (r.risk_level == "LOW" and rules[r.request_seq].risk_level in ("MEDIUM", "HIGH"))
+        else:
+            assert r.method == "rule_based"
+            assert r.fraud_probability == rules[r.request_seq].fraud_probability
+    st.start_model_scoring(spark, landing, bundle, out).awaitTermination()
+    assert st.read_output(spark, f"{out}/scored").count() == streamed.count()
