@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,8 +32,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
     Every job that writes (processed copies, bundles, stream sinks and checkpoints) writes below
-    this folder, so outputs survive the loss of any executor. The folder must be set by whoever
-    starts the session; jobs never pick a machine-local folder themselves.
+    this folder, so outputs survive the loss of any executor. On a cluster the folder must be
+    set by whoever starts the session; only a local session falls back to a temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -40,6 +41,10 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so its own temporary folder is the shared folder.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
 
 
