@@ -5,3 +5,15 @@ SELECT seq, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDes
        oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud
 FROM (SELECT DISTINCT * FROM transfers) ORDER BY seq LIMIT 2100000
 """
+
+SCAN_PREVIEW_SQL = """
+SELECT seq, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig, nameDest,
+       oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud
+FROM (SELECT DISTINCT * FROM transfers) ORDER BY seq LIMIT 10
+"""
+
+INGEST_TRANSFERS_SQL = """
+SELECT DISTINCT seq, transaction_id, step, type, amount, nameOrig, oldbalanceOrg, newbalanceOrig,
+       nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud, received_at
+FROM transfers
+"""

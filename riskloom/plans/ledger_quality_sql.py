@@ -109,3 +109,32 @@ checks AS (
 SELECT CAST(check_no AS INTEGER) AS check_no, "check", CAST(count AS BIGINT) AS count, detail
 FROM checks
 """
+
+_INT_COLUMNS = ("seq", "step", "isFraud", "isFlaggedFraud")
+_DOUBLE_COLUMNS = DOUBLES
+_STRING_COLUMNS = ("transaction_id", "type", "nameOrig", "nameDest")
+
+
+def _narrow(c: str) -> str:
+    if c in _INT_COLUMNS:
+        lo, hi = f"min({c})", f"max({c})"
+        return (f"CASE WHEN {lo} IS NULL THEN '{_TYPES[c]}' "
+                f"WHEN {lo} > -128 AND {hi} < 127 THEN 'tinyint' "
+                f"WHEN {lo} > -32768 AND {hi} < 32767 THEN 'smallint' "
+                f"WHEN {lo} > -2147483648 AND {hi} < 2147483647 THEN 'int' ELSE 'bigint' END")
+    if c in _DOUBLE_COLUMNS:
+        v = _valid(c)
+        return (f"CASE WHEN count({v}) = 0 THEN 'double' "
+                f"WHEN count(*) FILTER (WHERE {v} IS NOT NULL AND NOT ({v} > -3.4028234663852886e38 "
+                f"AND {v} < 3.4028234663852886e38)) = 0 THEN 'float' ELSE 'double' END")
+    if c in _STRING_COLUMNS:
+        return f"CASE WHEN count(DISTINCT {c}) / count(*) < 0.5 THEN 'category' ELSE 'string' END"
+    return f"'{_TYPES[c]}'"
+
+
+NARROW_TYPES_SQL = f"""
+WITH {LEDGER}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS \"column\", '{_TYPES[c]}' AS from_type, {_narrow(c)} AS to_type"
+    + (" FROM t" if c in _INT_COLUMNS + _DOUBLE_COLUMNS + _STRING_COLUMNS else "")
+    for c in COLUMNS) + "\n"

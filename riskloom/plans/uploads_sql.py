@@ -29,3 +29,20 @@ SELECT files.upload_id, req.column_name AS "column",
                AND n.canonical = req.column_name) AS present
 FROM files, req
 """
+
+REJECTED_UPLOADS_SQL = f"""
+WITH {_HEADERS},
+req(column_name, pos) AS (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(SCORING_COLUMNS))}),
+files AS (SELECT DISTINCT upload_id FROM upload_batches),
+missing AS (
+  SELECT files.upload_id,
+         list(req.column_name ORDER BY req.pos) FILTER (
+           WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.upload_id = files.upload_id
+                             AND n.canonical = req.column_name)) AS missing
+  FROM files, req GROUP BY files.upload_id),
+clash AS (SELECT upload_id, max(k) > 1 AS has_conflict
+          FROM (SELECT upload_id, canonical, count(*) AS k FROM n GROUP BY 1, 2) GROUP BY 1)
+SELECT m.upload_id, coalesce(m.missing, []::VARCHAR[]) AS missing, c.has_conflict
+FROM missing m JOIN clash c ON m.upload_id = c.upload_id
+WHERE len(coalesce(m.missing, []::VARCHAR[])) > 0 OR c.has_conflict
+"""
