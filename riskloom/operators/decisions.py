@@ -62,7 +62,9 @@ def hybrid(df: DataFrame, p: Column, threshold: Column) -> DataFrame:
 
 def batch_ids(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     """Keep the row's own id, else 'BATCH_' + 0-based position of seq in ascending seq order."""
-    numbered = positions(df, ["seq"], out="_position")
+    # Number the narrow seq column only, then join back on seq (the rows are already
+    # partitioned on it, so only the numbered side moves).
+    numbered = df.join(positions(df.select("seq"), ["seq"], out="_position"), "seq")
     return numbered.withColumn(
         id_col, F.coalesce(F.col(id_col), F.concat(F.lit("BATCH_"), F.col("_position").cast("string")))
     ).drop("_position")
