@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import shared_dir
-from riskloom.sources.ingest import SCAN_COLUMNS, first_rows, load_ledger, processed_path, \
-    sample_exact as draw
-from riskloom.sources.tables import ledger, table_path
+from riskloom.session import run_dir, shared_dir
+from riskloom.sources.ingest import LEDGER_TYPES, SCAN_COLUMNS, first_rows, load_ledger, \
+    processed_path, sample_exact as draw, typed
+from riskloom.sources.tables import ledger, read_table, table_path
 
 
 def ingest_transfers(spark: SparkSession, root: str, n: int | None = None,
@@ -34,3 +34,20 @@ def scan_preview(spark: SparkSession, root: str) -> DataFrame:
 def sample_exact(spark: SparkSession, root: str, n: int = 200000, seed: int = 42) -> DataFrame:
     """Exactly min(n, rows) ledger rows drawn uniformly without replacement, reproducibly."""
     return draw(ledger(spark, root, SCAN_COLUMNS), n, seed)
+
+
+def scan_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """The ledger as stored, every delivered record, with the declared types bound by name."""
+    return typed(read_table(spark, root, "transfers"), LEDGER_TYPES)
+
+
+def write_parquet(df: DataFrame, target: str) -> None:
+    """Write a table as Snappy-compressed Parquet, replacing what the target held."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(target)
+
+
+def sink_parquet(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Write the de-duplicated ledger as a Snappy Parquet table and read it back."""
+    target = output or run_dir(spark, "ledger-parquet")
+    write_parquet(ledger(spark, root), target)
+    return spark.read.parquet(target)

@@ -17,3 +17,5 @@ SELECT DISTINCT seq, transaction_id, step, type, amount, nameOrig, oldbalanceOrg
        nameDest, oldbalanceDest, newbalanceDest, isFraud, isFlaggedFraud, received_at
 FROM transfers
 """
+
+SINK_PARQUET_SQL = INGEST_TRANSFERS_SQL

@@ -26,6 +26,15 @@ def stream_score_requests(spark: SparkSession, root: str, out: str | None = None
     return st.read_output(spark, f"{target}/scored").select(*st.SCORED_COLUMNS)
 
 
+def stream_audit_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every streamed request with its contract verdict and, when accepted, its decision."""
+    target = out or run_dir(spark, "stream-audit")
+    _run(st.start_scoring(spark, root, target))
+    return st.read_output(spark, f"{target}/audit").select(
+        "request_seq", "received_at", "source", "accepted", "violations", "transaction_id",
+        "fraud_probability", "risk_level", "decision", "method", "score")
+
+
 def stream_metrics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Running totals over the scored stream: the row after every landed request is counted."""
     target = out or run_dir(spark, "stream-metrics")
