@@ -70,11 +70,30 @@ def batch_ids(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
     ).drop("_position")
 
 
+# Versions are ranked inside a packed ordering key: scored_at in microseconds times this base
+# plus the version's rank, so the key orders by time, then by version name.
+VERSION_BASE = 1000
+
+
 def earliest_scores(scores: DataFrame) -> DataFrame:
     """Per seq, the earliest-scored log row (ties by smaller model_version):
-    (seq, probability, model_version). Map-side partial aggregation keeps it cheap."""
-    order = F.struct(F.col("scored_at"), F.col("model_version"))
-    return scores.groupBy("seq").agg(
-        F.min_by(F.struct("probability", "model_version"), order).alias("_first")
-    ).select("seq", F.col("_first.probability").alias("probability"),
-             F.col("_first.model_version").alias("model_version"))
+    (seq, probability, model_version).
+
+    The version names form a small set (one per published model); with their sorted list, time
+    and version pack into one long, so the choice is a min_by over primitive types, which
+    aggregates by hash with a map-side combine."""
+    versions = sorted(r[0] for r in scores.select("model_version").distinct().collect()
+                      if r[0] is not None)
+    if not versions or len(versions) >= VERSION_BASE:
+        order = F.struct(F.col("scored_at"), F.col("model_version"))
+        return scores.groupBy("seq").agg(
+            F.min_by(F.struct("probability", "model_version"), order).alias("_first")
+        ).select("seq", F.col("_first.probability").alias("probability"),
+                 F.col("_first.model_version").alias("model_version"))
+    names = F.array(*[F.lit(v) for v in versions])
+    rank = F.array_position(names, F.col("model_version")) - 1
+    key = F.unix_micros(F.col("scored_at")) * VERSION_BASE + rank
+    best = scores.groupBy("seq").agg(F.min_by("probability", key).alias("probability"),
+                                     F.min(key).alias("_key"))
+    version = F.element_at(names, (F.pmod(F.col("_key"), F.lit(VERSION_BASE)) + 1).cast("int"))
+    return best.select("seq", "probability", version.alias("model_version"))
