@@ -191,5 +191,7 @@ def build_training_features(spark: SparkSession, root: str, path: str | None = N
     target = path or run_dir(spark, "training-features")
     encoding.write_state(spark, fitted_state(spark, root), f"{target}/state")
     table = training_features(ledger(spark, root))
+    first = [c for c in ("seq", "transaction_id", "received_at") if c in table.columns]
+    table = table.select(*first, *[c for c in table.columns if c not in first])
     table.write.mode("overwrite").parquet(f"{target}/features")
     return spark.read.parquet(f"{target}/features")
