@@ -32,3 +32,19 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_aggregates_combine_before_shuffle(spark, small):
     plan = _plan(lf.rule_outcome_summary(spark, small))
     assert "partial_count" in plan and "partial_sum" in plan
+
+
+def test_results_do_not_depend_on_input_partitioning(spark, small):
+    from riskloom.operators import accounts, distribution, timeline
+    from riskloom.sources.tables import ledger
+
+    rows = ledger(spark, small, ["nameOrig", "nameDest", "step", "amount"])
+
+    def run(df):
+        out = timeline.account_timeline(df)
+        out = accounts.attach(out, accounts.dest_profile_table(df), "nameDest")
+        out = distribution.amount_percentile(out)
+        return sorted(tuple(r) for r in out.select(
+            "seq", "txn_no", "time_since_last_txn", "dest_txn_count", "amount_percentile").collect())
+
+    assert run(rows.repartition(1)) == run(rows.repartition(13, "amount"))
