@@ -108,22 +108,6 @@ def decision_of(risk_level: Column) -> Column:
             .when(risk_level == "LOW", F.lit("APPROVE")))
 
 
-def rule_result_columns(x: RuleInputs, with_reasons: bool = True) -> dict[str, Column]:
-    """score, fraud_probability, risk_level, decision, method (and reasons) of the rules alone."""
-    score = rule_score(x)
-    level = rule_risk_level(score)
-    out = {
-        "score": score,
-        "fraud_probability": rule_probability(score),
-        "risk_level": level,
-        "decision": decision_of(level),
-        "method": F.lit("rule_based"),
-    }
-    if with_reasons:
-        out["reasons"] = rule_reasons(x)
-    return out
-
-
 RULE_FLAG = "_rule_{}"
 
 

@@ -16,8 +16,6 @@ from riskloom.functions.numeric import parse_decimal
 
 BODY_MAP = "_body"
 BALANCE_FIELDS = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
-CONTRACT_ORDER = ("step", "type", "amount", "nameOrig", "nameDest") + BALANCE_FIELDS + (
-    "isFlaggedFraud",)
 
 
 def with_body(df: DataFrame, body: str = "body") -> DataFrame:
