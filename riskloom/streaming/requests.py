@@ -27,7 +27,9 @@ from riskloom.sources import requests as rq
 from riskloom.sources.tables import table_path
 
 # Redelivered copies and retries land within minutes; an hour of event-time slack keeps every
-# copy inside the de-duplication state while letting old keys expire.
+# copy inside the de-duplication state while letting old keys expire. A request arriving more
+# than this behind the latest arrival seen counts as late and is dropped by the de-duplication,
+# so set it above the feed's longest delivery delay.
 DEDUP_WATERMARK = "1 hour"
 
 SCORED_COLUMNS = ("request_seq", "transaction_id", "fraud_probability", "risk_level", "decision",
@@ -51,10 +53,10 @@ def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def unique_requests(stream: DataFrame) -> DataFrame:
+def unique_requests(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
     """One row per request_seq; copies share the arrival time, so they meet within the
     watermark."""
-    return (stream.withWatermark("received_at", DEDUP_WATERMARK)
+    return (stream.withWatermark("received_at", watermark)
             .dropDuplicatesWithinWatermark(["request_seq"]))
 
 
@@ -81,10 +83,11 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def start_scoring(spark: SparkSession, root: str, out: str, available_now: bool = True):
+def start_scoring(spark: SparkSession, root: str, out: str, available_now: bool = True,
+                  watermark: str = DEDUP_WATERMARK):
     """Score the request stream into ``out``: scored/ (accepted requests), quarantine/
     (rejected requests with their violations) and audit/ (every input with its result)."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"))
+    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = checked_requests(batch).persist()
@@ -119,10 +122,12 @@ def metrics_columns() -> list[Column]:
             F.avg("fraud_probability").alias("avg_probability")]
 
 
-def start_metrics(spark: SparkSession, root: str, out: str, available_now: bool = True):
+def start_metrics(spark: SparkSession, root: str, out: str, available_now: bool = True,
+                  watermark: str = DEDUP_WATERMARK):
     """Running service metrics over the scored stream, kept in the query's state store; each
     micro-batch overwrites the current metrics row under ``out``/metrics."""
-    scored = score_requests(unique_requests(read_table_stream(spark, root, "transfer_requests")))
+    scored = score_requests(
+        unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark))
     metrics = scored.agg(*metrics_columns())
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -150,11 +155,12 @@ def live_versions(requests: DataFrame, cards: DataFrame) -> DataFrame:
                     F.col("_live._features_used").cast("int").alias("features_used")))
 
 
-def start_model_refresh(spark: SparkSession, root: str, out: str, available_now: bool = True):
+def start_model_refresh(spark: SparkSession, root: str, out: str, available_now: bool = True,
+                        watermark: str = DEDUP_WATERMARK):
     """Stamp accepted requests with the model version live at their arrival. The registry is
     re-read for every micro-batch, so a newly published card applies to later requests, and the
     versions used by each batch are recorded next to its output."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"))
+    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         accepted = rq.record_contract(batch).filter("accepted").select("request_seq", "received_at")
@@ -200,10 +206,10 @@ def model_scored(df: DataFrame, bundle: ServingBundle) -> DataFrame:
 
 
 def start_model_scoring(spark: SparkSession, root: str, bundle: ServingBundle, out: str,
-                        available_now: bool = True):
+                        available_now: bool = True, watermark: str = DEDUP_WATERMARK):
     """Score the request stream with a model bundle and the rules; write responses and an
     audit log of every input with its result."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"))
+    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         checked = checked_requests(batch).persist()

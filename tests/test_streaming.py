@@ -92,3 +92,24 @@ def test_model_scored_stream_obeys_tiers_and_matches_batch(spark, landing, mediu
             assert r.fraud_probability == rules[r.request_seq].fraud_probability
     st.start_model_scoring(spark, landing, bundle, out).awaitTermination()
     assert st.read_output(spark, f"{out}/scored").count() == streamed.count()
+
+
+def test_restart_picks_up_only_new_files(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(folder, "transfer_requests.parquet")
+    raw = spark.read.parquet(os.path.join(small, "transfer_requests.parquet"))
+    first = raw.filter("request_seq % 2 = 0")
+    first.write.parquet(table)
+    out = run_dir(spark, "test-incremental")
+    st.start_scoring(spark, folder, out).awaitTermination()
+    after_first = st.read_output(spark, f"{out}/scored").count()
+    # New requests land later than everything seen so far: the odd sequence numbers, moved
+    # forty days on (requests older than the watermark would count as late copies).
+    later = raw.filter("request_seq % 2 = 1").withColumn(
+        "received_at", F.col("received_at") + F.expr("INTERVAL 40 DAYS"))
+    later.write.mode("append").parquet(table)
+    st.start_scoring(spark, folder, out).awaitTermination()
+    scored = st.read_output(spark, f"{out}/scored")
+    assert scored.count() == scored.select("request_seq").distinct().count()
+    want = st.score_requests(first.unionByName(later).dropDuplicates(["request_seq"])).count()
+    assert after_first < scored.count() == want
