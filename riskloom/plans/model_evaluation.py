@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import evaluation as ev
 from riskloom.operators.training import stratified_split as split_rows
+from riskloom.session import cut_lineage
 from riskloom.sources.tables import ledger, version_scores
 
 EVAL_VERSION = "v1.1.0"
@@ -73,7 +74,8 @@ def evaluate_pairs(pairs: DataFrame, seed: int = 42) -> DataFrame:
     precision on test at that threshold."""
     split = split_rows(pairs.withColumnRenamed("label", "isFraud"), seed=seed) \
         .withColumnRenamed("isFraud", "label")
-    split = split.persist()
+    # Validation and test both read the split; keep one copy instead of recomputing it.
+    split = cut_lineage(split)
     val = split.filter(F.col("split") == "validation")
     test = split.filter(F.col("split") == "test")
     best = ev.best_grid_threshold(ev.threshold_sweep(val))
