@@ -87,3 +87,17 @@ def test_classification_report(pairs):
     assert rep["0"].recall == 1.0 and rep["0"].precision == pytest.approx(0.75)
     assert rep["accuracy"].f1_score == pytest.approx(5 / 6) and rep["accuracy"].precision is None
     assert rep["macro avg"].support == 6
+
+
+def test_evaluate_pairs_tests_on_the_exact_split(spark):
+    import math
+
+    from riskloom.plans.model_evaluation import evaluate_pairs
+    rng = random.Random(9)
+    rows = [(i, int(rng.random() < 0.2), round(rng.random(), 3)) for i in range(400)]
+    df = spark.createDataFrame(rows, "seq long, label int, score double")
+    r = evaluate_pairs(df).first()
+    counts = {0: sum(1 for _, y, _ in rows if y == 0), 1: sum(1 for _, y, _ in rows if y == 1)}
+    assert r.tn + r.fp + r.fn + r.tp == sum(math.ceil(0.15 * c) for c in counts.values())
+    for m in ("precision", "recall", "f1", "roc_auc", "pr_auc"):
+        assert 0.0 <= r[m] <= 1.0
