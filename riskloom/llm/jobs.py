@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.embedding_dedup import link_vectors
 from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.piece_tokenizer import encode_texts
+from riskloom.llm.repeated_spans import drop_repeated_spans
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.url_rules import judge_urls, rule_table
 from riskloom.sources.tables import read_table
@@ -53,3 +54,12 @@ def encoded_documents(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def documents_without_repeated_spans(spark: SparkSession, root: str) -> DataFrame:
+    """What remains of every document without the byte strings that earlier documents hold."""
+    cut = drop_repeated_spans(read_table(spark, root, "documents"))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, span: n + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
