@@ -7,6 +7,7 @@ so equal stretches hash alike wherever they stand.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -47,6 +48,19 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 8 << 20
+             ) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of about ``size`` bytes of text, one row at least, so that
+    memory does not depend on how many long texts a batch holds."""
+    for batch in batches:
+        ends = utf8(batch.column(column))[1]
+        at = 0
+        while at < batch.num_rows:
+            stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+            yield batch.slice(at, stop - at)
+            at = stop
+
+
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     size = max(len(data) + 1, 2 * BLOCK)
     powers, inverse = _powers(1 << (size - 1).bit_length())

@@ -26,10 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import BLOCK, stretches, utf8, windows
+from riskloom.llm.hashing import BLOCK, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
-RANGE_BYTES = 24 << 20
+RANGE_BYTES = 12 << 20
 #: A run of windows as one number: start, window count (up to BLOCK), and whether it is removed.
 COUNT_BITS = 20
 
@@ -88,7 +88,7 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
     """Packed digits of the open windows. ``depth`` 0 takes whole stretches as digits; from then
     on, and at full depth, a smaller document settles a window instead of another one."""
     ordered = depth in (0, length)
-    for batch in batches:
+    for batch in portions(batches, 1):
         ids = batch.column(0).to_numpy()
         data, offsets = utf8(batch.column(1))
         if batch.num_columns == 3:
