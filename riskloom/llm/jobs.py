@@ -13,6 +13,7 @@ from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.piece_tokenizer import encode_texts
 from riskloom.llm.repeated_spans import drop_repeated_spans
 from riskloom.llm.sharding import assign_shards
+from riskloom.llm.shingle_join import link_documents
 from riskloom.llm.url_rules import judge_urls, rule_table
 from riskloom.sources.tables import read_table
 
@@ -63,3 +64,8 @@ def documents_without_repeated_spans(spark: SparkSession, root: str) -> DataFram
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's component of texts that share 85% of their runs of four words."""
+    return link_documents(read_table(spark, root, "documents"), words=4, least=(85, 100))
