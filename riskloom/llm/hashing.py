@@ -48,17 +48,19 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
-def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 8 << 20
+def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20
              ) -> Iterator[pa.RecordBatch]:
-    """The batches cut into slices of about ``size`` bytes of text, one row at least, so that
-    memory does not depend on how many long texts a batch holds."""
+    """The batches cut into slices of about ``size`` bytes of text, with one row at least and 2^14
+    at most, so that memory does not depend on how many long texts a batch holds."""
     for batch in batches:
         ends = utf8(batch.column(column))[1]
         at = 0
         while at < batch.num_rows:
             stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
+            stop = min(stop, at + (1 << 14))
             yield batch.slice(at, stop - at)
             at = stop
+        pa.default_memory_pool().release_unused()
 
 
 def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.hashing import BLOCK, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
-RANGE_BYTES = 12 << 20
+RANGE_BYTES = 6 << 20
 #: A run of windows as one number: start, window count (up to BLOCK), and whether it is removed.
 COUNT_BITS = 20
 
@@ -57,6 +57,20 @@ def _runs(mask: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[:-1][keep], np.diff(at)[keep]
 
 
+def _merged(ids: np.ndarray, text: np.ndarray, runs: np.ndarray):
+    """Documents and runs of removed windows, with runs that follow on each other made one."""
+    order = np.lexsort((runs, text))
+    text, start = text[order], runs[order] >> (COUNT_BITS + 1)
+    end = start + ((runs[order] >> 1) & ((1 << COUNT_BITS) - 1))
+    head = np.ones(len(order), bool)
+    # A run that could make a count too large for its bits starts anew.
+    head[1:] = ((text[1:] != text[:-1]) | (start[1:] != end[:-1])
+                | (start[1:] // BLOCK != start[:-1] // BLOCK))
+    at = np.flatnonzero(head)
+    count = (np.append(end[at[1:] - 1], end[-1:]) if len(at) else end) - start[at]
+    return ids[text[at]], (start[at] << (COUNT_BITS + 1)) | (count << 1) | 1
+
+
 def _lowest(hashes: np.ndarray, width: int) -> np.ndarray:
     """The smallest of each ``width`` neighbouring hashes."""
     step = 1
@@ -96,7 +110,7 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
             text = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
             runs = lists.flatten().to_numpy().astype(np.int64)
             done = (runs & 1).astype(bool)
-            gone = ids[text[done]], runs[done]
+            gone = _merged(ids, text[done], runs[done])
             start = offsets[text[~done]] + (runs[~done] >> (COUNT_BITS + 1))
             count = (runs[~done] >> 1) & ((1 << COUNT_BITS) - 1)
             order = np.argsort(start)
