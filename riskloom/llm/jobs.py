@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.decontaminate import find_benchmark_items
 from riskloom.llm.embedding_dedup import link_vectors
 from riskloom.llm.line_dedup import drop_repeated_lines
+from riskloom.llm.line_quality import score_quality, train_quality
 from riskloom.llm.piece_tokenizer import encode_texts
 from riskloom.llm.repeated_spans import drop_repeated_spans
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.shingle_join import link_documents
+from riskloom.llm.toxicity import score_toxicity, train_toxicity
 from riskloom.llm.url_rules import judge_urls, rule_table
 from riskloom.sources.tables import read_table
 
@@ -69,3 +72,36 @@ def documents_without_repeated_spans(spark: SparkSession, root: str) -> DataFram
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's component of texts that share 85% of their runs of four words."""
     return link_documents(read_table(spark, root, "documents"), words=4, least=(85, 100))
+
+
+def fold(key: str, folds: int):
+    """The fold of a document: crc32 of its id as text, modulo the number of folds."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def scored_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four folds in five."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    model = train_toxicity(docs, labels.filter(fold("doc_id", 5) != 0))
+    return score_toxicity(docs, model).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"), "hits")
+
+
+def quality_model(spark: SparkSession, root: str):
+    """The line model, learned from the labels of three folds in four."""
+    labels = read_table(spark, root, "labels").filter(fold("doc_id", 4) != 2)
+    return train_quality(read_table(spark, root, "documents"), labels)
+
+
+def scored_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's quality by its lines."""
+    return score_quality(read_table(spark, root, "documents"), quality_model(spark, root)).select(
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"), "good_share")
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the benchmark items that it holds."""
+    return find_benchmark_items(read_table(spark, root, "documents"),
+                                read_table(spark, root, "benchmark"))
