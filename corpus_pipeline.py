@@ -3,11 +3,63 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.llm import jobs
+from riskloom.llm.decontaminate import find_benchmark_items
+from riskloom.llm.line_quality import score_quality
+from riskloom.llm.piece_tokenizer import encode_texts
+from riskloom.llm.repeated_spans import drop_repeated_spans
+from riskloom.llm.shingle_join import link_documents
 from riskloom.session import run_dir
 from riskloom.sources.tables import read_table
 
-STAGES = []
+GOOD = 0.7
+
+
+def keep_good_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents whose lines the quality model finds good."""
+    scored = score_quality(docs, jobs.quality_model(spark, sf_dir))
+    return docs.join(scored.filter(F.col("score") >= GOOD).select("doc_id"), "doc_id", "left_semi")
+
+
+def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document, the first, of each group of near copies: five words, 80% in common."""
+    first = link_documents(docs).filter("component_id = doc_id").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi")
+
+
+def whole_letters(kept: bytes) -> str:
+    return bytes(kept).decode("utf-8", "ignore")
+
+
+def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, without the byte strings that earlier ones hold; n_chars follows the text.
+    A letter that loses some of its bytes goes whole, and documents left without text go too."""
+    kept = drop_repeated_spans(docs).select(
+        "doc_id", F.udf(whole_letters, "string", useArrow=True)("kept").alias("text"))
+    return (docs.drop("text").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+            .filter(F.trim("text") != "").select(*docs.columns))
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = find_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
+    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+
+
+def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every document, ready for training."""
+    return encode_texts(docs).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+
+
+STAGES = [
+    ("quality", keep_good_lines),
+    ("near copies", keep_one_of_each_group),
+    ("repeated spans", cut_repeated_spans),
+    ("benchmark", drop_contaminated),
+    ("tokens", encode),
+]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
