@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import portions, shingles, utf8, words
+from riskloom.llm.hashing import in_small_batches, portions, shingles, utf8, words
 
 RADIUS, BLOCKS, BLOCK_BITS = 15, 16, 4
 #: Items that are indexed, and sent to all executors, at once; more make more passes.
@@ -155,7 +155,7 @@ def find_benchmark_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_i
     questions = items.select(F.col(item_col).cast("long").alias("item"),
                              F.col(item_text_col).alias("text")).dropna().distinct()
     rounds = max(1, -(-questions.count() // ITEMS))
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     kind = "array<struct<item_id:long,similarity:double,first_word:int,n_words:int>>"
     schema = f"`{id_col}` {texts.schema[id_col].dataType.simpleString()}, matches {kind}"
     found = None

@@ -12,6 +12,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 BYTES = np.random.default_rng(7).integers(0, 2**64, 256, dtype=np.uint64)
 ODD = 0x9E3779B97F4A7C15
@@ -48,6 +49,15 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[ends[0]:ends[-1]], ends - ends[0]
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows; from now on the session hands Python at most a thousand rows at once. With
+    the usual ten thousand, long texts fill an executor outside its heap."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(docs.sparkSession.conf.get(name, "10000")) <= 1000:
+        docs.sparkSession.conf.set(name, "1000")
+    return docs
+
+
 def portions(batches: Iterator[pa.RecordBatch], column: int, size: int = 4 << 20
              ) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of about ``size`` bytes of text, with one row at least and 2^14

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import portions, utf8
+from riskloom.llm.hashing import in_small_batches, portions, utf8
 
 _KINDS = np.full(256, 6)                       # signs of other kinds
 _KINDS[[*range(97, 123), *range(128, 256)]] = 0  # small letters, and all beyond ASCII
@@ -200,7 +200,7 @@ def score_quality(docs: DataFrame, model: LineModel, id_col: str = "doc_id",
 
     A null text counts as empty, and an empty text as one empty line. Repeated rows are scored
     each; an empty table gives an empty result; other columns are not read."""
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

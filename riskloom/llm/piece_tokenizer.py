@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.llm.hashing import in_small_batches
+
 MARK = "▁"
 #: Texts handed to the library and to the JVM at once, and words that a worker remembers.
 TEXTS, REMEMBERED = 256, 700_000
@@ -136,7 +138,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     are not read. ``model`` is a path that every executor can open.
     """
     path = model or default_model()
-    rows = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    rows = in_small_batches(docs).select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     schema = T.StructType([rows.schema[id_col], T.StructField("ids", T.ArrayType(T.IntegerType())),
                            T.StructField("decoded", T.StringType())])
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import BLOCK, portions, stretches, utf8, windows
+from riskloom.llm.hashing import BLOCK, in_small_batches, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
 RANGE_BYTES = 6 << 20
@@ -229,7 +229,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     if length < 28:
         raise ValueError("length must be at least 28 bytes")
-    texts = docs.select(F.col(id_col).cast("long").alias("id"),
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES

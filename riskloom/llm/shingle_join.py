@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
-from riskloom.llm.hashing import mix, portions, shingles, utf8, words
+from riskloom.llm.hashing import in_small_batches, mix, portions, shingles, utf8, words
 from riskloom.session import cut_lineage
 
 #: Token classes for the counts, as bits of the token's hash; counts travel in rows of PIECE.
@@ -259,7 +259,7 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Equal sets count once, however many documents hold them, and no group meets whole in one
     task: large ones are decided in blocks.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"),
+    texts = in_small_batches(docs).select(F.col(id_col).cast("long").alias("id"),
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rank, frequent = _class_order(texts, words)
     sets = cut_lineage(texts.mapInArrow(

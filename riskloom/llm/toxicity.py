@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import portions
+from riskloom.llm.hashing import in_small_batches, portions
 
 WORDS = re.compile(r"[^\W_]+")
 #: Letters on each side of a hit in which a pair of quotation marks must close, what a quoted hit
@@ -48,13 +48,29 @@ class Lexicon:
             for letter in term:
                 node = node.setdefault(letter, {})
             node[""] = len(term) >= FUZZY
+        # One edit leaves the first or the second half of a term as it is.
+        self.heads = frozenset(t[:len(t) // 2] for t in whole)
+        self.tails = frozenset(t[len(t) // 2:] for t in whole)
+        self.head_lengths = sorted({len(h) for h in self.heads})
+        self.tail_lengths = sorted({len(t) for t in self.tails})
         self.longest = max(map(len, whole), default=0)
         self.known: dict[str, bool] = {}
 
     def matches(self, word: str) -> bool:
-        if any(word[:n] in self.beginnings for n in self.lengths):
-            return True
-        return len(word) <= self.longest + 1 and self._near(word)
+        beginnings = self.beginnings
+        for n in self.lengths:
+            if word[:n] in beginnings:
+                return True
+        if len(word) > self.longest + 1:
+            return False
+        heads, tails = self.heads, self.tails
+        for n in self.head_lengths:
+            if word[:n] in heads:
+                return self._near(word)
+        for n in self.tail_lengths:
+            if word[-n:] in tails:
+                return self._near(word)
+        return False
 
     def _near(self, word: str) -> bool:
         """Walk trie and automaton together. Bit i of ``exact`` (``edited``) says that the branch
@@ -205,7 +221,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
 
     A null or empty text has no hits. Repeated rows are scored each; an empty table gives an
     empty result; other columns are not read."""
-    texts = docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    texts = in_small_batches(docs).select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
