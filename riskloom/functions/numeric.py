@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 # Text that reads as a decimal number: optional sign, digits with an optional point, an
 # optional exponent; or the special values NaN and infinity in any case.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
-SPECIAL_PATTERN = r"^\s*[+-]?(?i)(nan|inf|infinity)\s*$"
 INTEGER_PATTERN = r"^\s*[+-]?\d+\s*$"
 
 
@@ -38,8 +37,8 @@ def flag(cond: Column) -> Column:
 
 
 def is_decimal_text(c: Column) -> Column:
-    """True when the text reads as a number (see DECIMAL_PATTERN and SPECIAL_PATTERN)."""
-    return c.rlike(DECIMAL_PATTERN) | c.rlike(SPECIAL_PATTERN)
+    """True when the text reads as a number (see DECIMAL_PATTERN)."""
+    return c.rlike(DECIMAL_PATTERN)
 
 
 def parse_decimal(c: Column) -> Column:

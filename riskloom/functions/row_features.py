@@ -160,7 +160,9 @@ def serving_features(amount_mean: Column | float, amount_std: Column | float) ->
     mean = amount_mean if isinstance(amount_mean, Column) else F.lit(float(amount_mean))
     std = amount_std if isinstance(amount_std, Column) else F.lit(float(amount_std))
     risk = type_risk_score()
-    hour = pmod_int(F.col("step").cast("long"), 24)
+    # The remainder is taken on the double: a step can be larger than any integer type.
+    whole = F.signum("step") * (F.abs("step") - F.abs("step") % 1)
+    hour = pmod_int(F.when(F.abs("step") < float("inf"), whole).otherwise(0.0), 24).cast("long")
     feats = {
         "step": F.col("step"),
         "amount": a,

@@ -126,7 +126,7 @@ def validation_report(df: DataFrame) -> DataFrame:
             F.lit(5).alias("check_no"), F.lit("no_fraud").alias("check"),
             F.lit(0).cast("long").alias("count"), F.array().cast("array<string>").alias("detail")))
     if {"oldbalanceOrg", "newbalanceOrig", "amount"} <= cols:
-        parts.append(stats.filter(F.col("mismatch") / F.col("rows") > MISMATCH_ISSUE_RATE).select(
+        parts.append(stats.filter(F.try_divide(F.col("mismatch"), F.col("rows")) > MISMATCH_ISSUE_RATE).select(
             F.lit(6).alias("check_no"), F.lit("ledger_mismatch").alias("check"),
             F.col("mismatch").alias("count"), F.array().cast("array<string>").alias("detail")))
     out = parts[0]
@@ -242,7 +242,8 @@ def narrow_types(df: DataFrame) -> DataFrame:
             to = (F.when(F.col(f"n{i}") == 0, F.lit(name))
                   .when(F.col(f"out{i}") == 0, F.lit("float")).otherwise(F.lit("double")))
         elif isinstance(f.dataType, T.StringType):
-            to = F.when(F.col(f"d{i}") / F.col("_rows") < 0.5, F.lit("category")).otherwise(F.lit("string"))
+            to = F.when((F.col(f"d{i}") > 0) & (F.try_divide(F.col(f"d{i}"), F.col("_rows")) < 0.5),
+                         F.lit("category")).otherwise(F.lit("string"))
         else:
             to = F.lit(name)
         rows.append(F.struct(F.lit(f.name).alias("column"), F.lit(name).alias("from_type"),

@@ -13,8 +13,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Shuffle partitions are sized at run time to about 128 MB each, so they fit in executor
-    # memory whatever the table size; scans split files at the same size.
+    # Small shuffle partitions are merged at run time up to about 128 MB; scans split files at the
+    # same size. Large partitions are not split, so set spark.sql.shuffle.partitions to at least
+    # the shuffled bytes over 128 MB.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",

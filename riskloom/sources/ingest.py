@@ -61,10 +61,23 @@ def processed_path(shared: str, source: str) -> str:
     return f"{shared}/riskloom/processed/transfers-{digest}"
 
 
+def source_state(spark: SparkSession, source: str) -> str:
+    """A digest of the names, sizes and times of the files under ``source``."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 def load_ledger(spark: SparkSession, source: str, processed: str) -> DataFrame:
-    """The ledger typed and de-duplicated on seq. The processed Parquet copy is reused when it
-    exists; otherwise it is built from ``source`` and written (replacing any partial copy). A
-    failed write only warns: the rows are still returned."""
+    """The ledger typed and de-duplicated on seq. The processed Parquet copy is reused while the
+    files of ``source`` are those it was built from; otherwise a new one is built and written, in
+    a folder of its own below ``processed``. A failed write only warns: the rows are still
+    returned."""
+    processed = f"{processed}/{source_state(spark, source)}"
     try:
         return spark.read.parquet(processed)
     except AnalysisException:

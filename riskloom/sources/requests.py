@@ -19,8 +19,10 @@ BALANCE_FIELDS = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalan
 
 
 def with_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed body as a string map (null when the body is not a JSON object)."""
-    return df.withColumn(BODY_MAP, F.from_json(F.col(body), "map<string,string>"))
+    """Add the parsed body as a string map (null when the body is not a JSON object, or
+    has text after it, which the parser alone would let pass)."""
+    parsed = F.from_json(F.col(body), "map<string,string>")
+    return df.withColumn(BODY_MAP, F.when(F.col(body).rlike(r"\}\s*$"), parsed))
 
 
 def present(key: str) -> Column:
@@ -33,8 +35,7 @@ def text(key: str) -> Column:
 
 
 def number(key: str) -> Column:
-    """The value of ``key`` read as a number (JSON number or numeric string), else null.
-    NaN stays NaN."""
+    """The value of ``key`` read as a number (JSON number or numeric string), else null."""
     raw = F.regexp_replace(text(key), r'^"(.*)"$', "$1")
     return parse_decimal(raw)
 

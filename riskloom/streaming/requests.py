@@ -1,9 +1,10 @@
 """Structured Streaming jobs over the scoring-request feed.
 
-Requests arrive as files in the landing folder. Each job reads them as a stream, drops
-redelivered copies of a request_seq with a watermark on arrival time (so the de-duplication
-state stays bounded), checks the request contract, and scores accepted requests with the same
-Column expressions the batch jobs use.
+Requests arrive as files in the landing folder, in any order and as late as they like. Each job
+reads them as a stream, drops redelivered copies of a request_seq, checks the request contract,
+and scores accepted requests with the same Column expressions the batch jobs use. Which requests
+earlier batches held is kept next to the output, by day of arrival: copies share it, so a batch
+reads only the days it holds itself, and no request is ever too late to count.
 
 Outputs are written per micro-batch into ``batch_id=<n>`` folders with overwrite, so a batch
 replayed after a restart replaces its own output instead of adding rows twice; the checkpoint
@@ -15,7 +16,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.config import SERVING_FEATURES
@@ -26,20 +27,17 @@ from riskloom.operators.training import align_columns, fraud_probability, model_
 from riskloom.sources import requests as rq
 from riskloom.sources.tables import table_path
 
-# Redelivered copies and retries land within minutes; an hour of event-time slack keeps every
-# copy inside the de-duplication state while letting old keys expire. A request arriving more
-# than this behind the latest arrival seen counts as late and is dropped by the de-duplication,
-# so set it above the feed's longest delivery delay.
-DEDUP_WATERMARK = "1 hour"
-
 SCORED_COLUMNS = ("request_seq", "transaction_id", "fraud_probability", "risk_level", "decision",
                   "method", "score", "reasons", "received_at")
 
 
+def _file_system(spark: SparkSession, path: str):
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     return fs.getFileStatus(hpath).isDirectory()
 
 
@@ -53,11 +51,23 @@ def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def unique_requests(stream: DataFrame, watermark: str = DEDUP_WATERMARK) -> DataFrame:
-    """One row per request_seq; copies share the arrival time, so they meet within the
-    watermark."""
-    return (stream.withWatermark("received_at", watermark)
-            .dropDuplicatesWithinWatermark(["request_seq"]))
+def unseen_requests(batch: DataFrame, out: str, job: str, batch_id: int) -> DataFrame:
+    """The batch's requests that no earlier batch of the job held, one row per request_seq.
+
+    What this batch brings is recorded under its own number, and only smaller numbers are looked
+    up, so a batch replayed after a failure finds the same requests again."""
+    spark, folder = batch.sparkSession, f"{out}/_seen/{job}"
+    rows = batch.dropDuplicates(["request_seq"]).withColumn("_day", F.to_date("received_at"))
+    fs, hpath = _file_system(spark, folder)
+    if batch_id and fs.exists(hpath):
+        days = [r[0] for r in rows.select("_day").distinct().collect()]
+        seen = (spark.read.schema("request_seq long, batch_id long, _day date").parquet(folder)
+                .filter((F.col("batch_id") < batch_id) & F.col("_day").isin(days)))
+        rows = rows.join(seen.select("request_seq"), "request_seq", "left_anti")
+    rows = rows.persist()
+    (rows.select("request_seq", "_day").write.mode("overwrite").partitionBy("_day")
+     .parquet(f"{folder}/batch_id={batch_id}"))
+    return rows.drop("_day")
 
 
 def checked_requests(df: DataFrame) -> DataFrame:
@@ -83,14 +93,13 @@ def _write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
 
 
-def start_scoring(spark: SparkSession, root: str, out: str, available_now: bool = True,
-                  watermark: str = DEDUP_WATERMARK):
+def start_scoring(spark: SparkSession, root: str, out: str, available_now: bool = True):
     """Score the request stream into ``out``: scored/ (accepted requests), quarantine/
     (rejected requests with their violations) and audit/ (every input with its result)."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
+    requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_requests(batch).persist()
+        checked = checked_requests(unseen_requests(batch, out, "scoring", batch_id)).persist()
         scored = rule_scored(checked)
         _write_batch(scored, f"{out}/scored", batch_id)
         _write_batch(checked.filter(~F.col("accepted")).select(
@@ -114,28 +123,27 @@ def read_output(spark: SparkSession, folder: str, schema: str | None = None) ->
     return reader.parquet(folder).drop("batch_id")
 
 
-def metrics_columns() -> list[Column]:
-    total = F.count(F.lit(1))
-    high = F.count_if(F.col("risk_level") == "HIGH")
-    return [total.alias("total_predictions"), high.alias("high_risk_count"),
-            F.coalesce(F.try_divide(high, total), F.lit(0.0)).alias("alert_rate"),
-            F.avg("fraud_probability").alias("avg_probability")]
-
-
-def start_metrics(spark: SparkSession, root: str, out: str, available_now: bool = True,
-                  watermark: str = DEDUP_WATERMARK):
-    """Running service metrics over the scored stream, kept in the query's state store; each
-    micro-batch overwrites the current metrics row under ``out``/metrics."""
-    scored = score_requests(
-        unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark))
-    metrics = scored.agg(*metrics_columns())
+def start_metrics(spark: SparkSession, root: str, out: str, available_now: bool = True):
+    """Running service metrics over the scored stream. Each micro-batch adds its own totals under
+    ``out``/totals and overwrites the current metrics row under ``out``/metrics."""
+    requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out}/metrics")
+        scored = score_requests(unseen_requests(batch, out, "metrics", batch_id))
+        _write_batch(scored.agg(
+            F.count(F.lit(1)).alias("total"),
+            F.count_if(F.col("risk_level") == "HIGH").alias("high"),
+            F.coalesce(F.sum("fraud_probability"), F.lit(0.0)).alias("probability")),
+            f"{out}/totals", batch_id)
+        total, high = F.sum("total"), F.sum("high")
+        (spark.read.parquet(f"{out}/totals").filter(F.col("batch_id") <= batch_id)
+         .agg(total.alias("total_predictions"), high.alias("high_risk_count"),
+              F.coalesce(F.try_divide(high, total), F.lit(0.0)).alias("alert_rate"),
+              F.try_divide(F.sum("probability"), total).alias("avg_probability"))
+         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/metrics"))
 
-    writer = (metrics.writeStream.outputMode("complete").foreachBatch(write)
-              .option("checkpointLocation", f"{out}/_checkpoints/metrics"))
+    writer = requests.writeStream.foreachBatch(write).option(
+        "checkpointLocation", f"{out}/_checkpoints/metrics")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -155,15 +163,15 @@ def live_versions(requests: DataFrame, cards: DataFrame) -> DataFrame:
                     F.col("_live._features_used").cast("int").alias("features_used")))
 
 
-def start_model_refresh(spark: SparkSession, root: str, out: str, available_now: bool = True,
-                        watermark: str = DEDUP_WATERMARK):
+def start_model_refresh(spark: SparkSession, root: str, out: str, available_now: bool = True):
     """Stamp accepted requests with the model version live at their arrival. The registry is
     re-read for every micro-batch, so a newly published card applies to later requests, and the
     versions used by each batch are recorded next to its output."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
+    requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = rq.record_contract(batch).filter("accepted").select("request_seq", "received_at")
+        accepted = rq.record_contract(unseen_requests(batch, out, "refresh", batch_id)).filter(
+            "accepted").select("request_seq", "received_at")
         cards = spark.read.parquet(table_path(root, "model_cards"))
         stamped = live_versions(accepted, cards).persist()
         _write_batch(stamped, f"{out}/stamped", batch_id)
@@ -206,13 +214,14 @@ def model_scored(df: DataFrame, bundle: ServingBundle) -> DataFrame:
 
 
 def start_model_scoring(spark: SparkSession, root: str, bundle: ServingBundle, out: str,
-                        available_now: bool = True, watermark: str = DEDUP_WATERMARK):
+                        available_now: bool = True):
     """Score the request stream with a model bundle and the rules; write responses and an
     audit log of every input with its result."""
-    requests = unique_requests(read_table_stream(spark, root, "transfer_requests"), watermark)
+    requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_requests(batch).persist()
+        checked = checked_requests(
+            unseen_requests(batch, out, "model-scoring", batch_id)).persist()
         scored = model_scored(checked, bundle).persist()
         _write_batch(scored, f"{out}/scored", batch_id)
         audit = checked.select("request_seq", "received_at", "source", "body", "accepted",

@@ -73,3 +73,13 @@ def test_processed_copy_is_written_then_reused(spark, small):
     again = ingest.load_ledger(spark, source, target)
     assert again.count() == n
     assert again.filter(F.col("seq").isNull()).count() == 0
+
+
+def test_processed_copy_follows_a_growing_ledger(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows = spark.read.parquet(os.path.join(small, "transfers.parquet")).dropDuplicates(["seq"])
+    source, target = os.path.join(folder, "transfers.parquet"), os.path.join(folder, "processed")
+    for part in (0, 1):
+        rows.filter(F.col("seq") % 2 == part).write.mode("append").parquet(source)
+        got = ingest.load_ledger(spark, source, target).count()
+        assert got == spark.read.parquet(source).count()

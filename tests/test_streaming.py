@@ -47,7 +47,11 @@ def test_metrics_state_matches_batch(spark, landing):
     out = run_dir(spark, "test-metrics")
     st.start_metrics(spark, landing, out).awaitTermination()
     got = spark.read.parquet(f"{out}/metrics").first()
-    want = st.score_requests(requests(spark, landing)).agg(*st.metrics_columns()).first()
+    want = st.score_requests(requests(spark, landing)).agg(
+        F.count("*").alias("total_predictions"),
+        F.count_if(F.col("risk_level") == "HIGH").alias("high_risk_count"),
+        F.avg((F.col("risk_level") == "HIGH").cast("int")).alias("alert_rate"),
+        F.avg("fraud_probability").alias("avg_probability")).first()
     assert got.total_predictions == want.total_predictions
     assert got.high_risk_count == want.high_risk_count
     assert got.avg_probability == pytest.approx(want.avg_probability)
@@ -103,13 +107,27 @@ def test_restart_picks_up_only_new_files(spark, small):
     out = run_dir(spark, "test-incremental")
     st.start_scoring(spark, folder, out).awaitTermination()
     after_first = st.read_output(spark, f"{out}/scored").count()
-    # New requests land later than everything seen so far: the odd sequence numbers, moved
-    # forty days on (requests older than the watermark would count as late copies).
-    later = raw.filter("request_seq % 2 = 1").withColumn(
-        "received_at", F.col("received_at") + F.expr("INTERVAL 40 DAYS"))
+    # The other half, with copies of the first: many of its requests are days older.
+    later = raw.filter("request_seq % 2 = 1").union(first.limit(20))
     later.write.mode("append").parquet(table)
     st.start_scoring(spark, folder, out).awaitTermination()
     scored = st.read_output(spark, f"{out}/scored")
     assert scored.count() == scored.select("request_seq").distinct().count()
     want = st.score_requests(first.unionByName(later).dropDuplicates(["request_seq"])).count()
     assert after_first < scored.count() == want
+
+
+def test_old_requests_that_land_late_are_all_counted(spark, small):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    table = os.path.join(folder, "transfer_requests.parquet")
+    raw = spark.read.parquet(os.path.join(small, "transfer_requests.parquet"))
+    middle = raw.approxQuantile("request_seq", [0.5], 0.0)[0]
+    out = run_dir(spark, "test-late")
+    for half in (raw.filter(F.col("request_seq") > middle), raw.filter(F.col("request_seq") <= middle)):
+        half.write.mode("append").parquet(table)
+        st.start_scoring(spark, folder, out).awaitTermination()
+        st.start_metrics(spark, folder, out).awaitTermination()
+    assert st.read_output(spark, f"{out}/audit").count() == raw.select("request_seq").distinct().count()
+    want = st.score_requests(raw.dropDuplicates(["request_seq"])).count()
+    assert st.read_output(spark, f"{out}/scored").count() == want
+    assert spark.read.parquet(f"{out}/metrics").first().total_predictions == want
