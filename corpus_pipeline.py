@@ -29,17 +29,17 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return docs.join(first, "doc_id", "left_semi")
 
 
-def whole_letters(kept: bytes) -> str:
-    return bytes(kept).decode("utf-8", "ignore")
-
-
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the byte strings that earlier ones hold; n_chars follows the text.
-    A letter that loses some of its bytes goes whole, and documents left without text go too."""
-    kept = drop_repeated_spans(docs).select(
-        "doc_id", F.udf(whole_letters, "string", useArrow=True)("kept").alias("text"))
-    return (docs.drop("text").join(kept, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
-            .filter(F.trim("text") != "").select(*docs.columns))
+    A letter that loses some of its bytes goes whole, with any replacement marks of that text, and
+    documents left without text go too."""
+    cut = drop_repeated_spans(docs, carry=docs.columns)
+    kept = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(kept), kept).otherwise(
+        F.translate(F.make_valid_utf8(kept), "\ufffd", ""))
+    new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
+    return (cut.select("carried", whole.alias("new_text")).filter(F.trim("new_text") != "")
+            .select(*(new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

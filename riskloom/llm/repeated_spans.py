@@ -18,7 +18,7 @@ what it can by itself, so a passage in a third of all documents sends one row a
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -214,9 +214,10 @@ def _cut(text: str, runs, length: int):
 
 
 def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                        length: int = 50) -> DataFrame:
+                        length: int = 50, carry: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``docs``: id, the UTF-8 bytes that stay, the byte count before, and the
-    removed spans (start and length in bytes, in order, apart from each other).
+    removed spans (start and length in bytes, in order, apart from each other). The columns that
+    ``carry`` names come back unchanged, in one more column, the struct ``carried``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller id. Strings are judged on the input, may overlap, and never cross documents. A null
@@ -233,7 +234,10 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = 1 + size // RANGE_BYTES
-    keyed = texts.filter("id is not null").repartition(int(parts) * 2, "id")
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        *([F.struct(*carry).alias("carried")] if carry else []))
+    keyed = rows.filter("id is not null").repartition(int(parts) * 2, "id")
 
     def judge(depth: int):
         def in_part(table: pa.Table) -> pa.Table:
@@ -242,7 +246,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     state = texts
     for depth in (20, 0, length - 7, length):
-        packed = state.mapInArrow(
+        packed = state.drop("carried").mapInArrow(
             partial(_pass, length=length, depth=depth, parts=parts), PACKED)
         runs = (packed.groupBy("part")
                 .applyInArrow(judge(depth), "id long, run long")
@@ -251,5 +255,6 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cut = F.udf(lambda text, runs: _cut(text, runs, length),
                 "struct<kept:binary,n_bytes:long,removed:array<struct<start:long,length:long>>>",
                 useArrow=True)
-    return state.select(F.col("id").alias(id_col), cut("text", "runs").alias("_new")).select(
-        id_col, "_new.*")
+    carried = ["carried"] if carry else []
+    return state.select(F.col("id").alias(id_col), cut("text", "runs").alias("_new"), *carried).select(
+        id_col, "_new.*", *carried)
