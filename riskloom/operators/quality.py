@@ -136,11 +136,12 @@ def validation_report(df: DataFrame) -> DataFrame:
                       F.col("detail").cast("array<string>"))
 
 
-def dataset_stats(df: DataFrame) -> DataFrame:
+def dataset_stats(df: DataFrame, total_columns: int | None = None) -> DataFrame:
+    """One row of totals. ``df`` needs amount and isFraud only when ``total_columns`` is given."""
     a = no_nan("amount")
     return df.select(
         F.count(F.lit(1)).alias("total_transactions"),
-        F.lit(len(df.columns)).alias("total_columns"),
+        F.lit(total_columns or len(df.columns)).alias("total_columns"),
         F.sum("isFraud").cast("long").alias("fraud_count"),
         F.avg(F.col("isFraud").cast("double")).alias("fraud_rate"),
         F.sum(a).alias("total_amount"),

@@ -39,7 +39,8 @@ def ledger_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dataset_stats(spark: SparkSession, root: str) -> DataFrame:
-    return quality.dataset_stats(ledger(spark, root))
+    columns = len(read_table(spark, root, "transfers").columns)
+    return quality.dataset_stats(ledger(spark, root, ["amount", "isFraud"]), columns)
 
 
 def type_counts(spark: SparkSession, root: str) -> DataFrame:

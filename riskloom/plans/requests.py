@@ -11,15 +11,29 @@ from riskloom.config import SERVING_AMOUNT_MEAN, SERVING_AMOUNT_STD
 from riskloom.functions.row_features import amount_category, isolated_features as isolated
 from riskloom.operators import encoding
 from riskloom.operators.training import align_columns, model_inputs
+from riskloom.session import run_dir
 from riskloom.sources import requests as rq
 from riskloom.sources.tables import ledger, model_cards, requests
 
 LIVE_VERSION = "v1.2.0"
 
 
-def record_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Each request accepted or quarantined, with every contract violation in order."""
-    return rq.record_contract(requests(spark, root)).select("request_seq", "accepted", "violations")
+def judged_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every request as it arrived, with its verdict and every contract violation in order."""
+    return rq.record_contract(requests(spark, root)).select(
+        "request_seq", "received_at", "source", "body", "accepted", "violations")
+
+
+def record_contract(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Each request accepted or quarantined, with every contract violation in order.
+
+    The requests themselves go to two folders below ``output``: ``accepted=true`` for scoring and
+    ``accepted=false``, the quarantine, for whoever mends them."""
+    target = output or run_dir(spark, "request-contract")
+    judged = judged_requests(spark, root)
+    judged.write.partitionBy("accepted").parquet(target)
+    return spark.read.schema(judged.schema).parquet(target).select(
+        "request_seq", "accepted", "violations")
 
 
 def coerce_defaults(spark: SparkSession, root: str) -> DataFrame:

@@ -47,8 +47,8 @@ def smote_oversample(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    train = stratified_split(spark, root).filter(F.col("split") == "train")
-    return tr.class_weights(train)
+    """The weights of the train split, which follow from its size in each label."""
+    return tr.class_weights(tr.split_sizes(ledger(spark, root, ["isFraud"])), rows="_train_n")
 
 
 def _feature_rows(split: DataFrame, mean, std) -> DataFrame:

@@ -9,7 +9,7 @@ from riskloom.plans import model_evaluation as me, requests as rq, uploads as up
 JOBS = [lf.rule_outcome_summary, lf.rule_reasons, lf.origin_profile, lf.dest_profile,
         lf.velocity_counts, lf.amount_percentile, lf.time_frequency, lq.validate_transfers,
         sc.hybrid_decision, sc.scored_transfers, me.roc_auc, me.threshold_sweep,
-        rq.record_contract, rq.serving_features, up.scored_upload_lines]
+        rq.judged_requests, rq.serving_features, up.scored_upload_lines]
 
 
 def _plan(df) -> str:
