@@ -91,6 +91,16 @@ def test_repeated_lines_go_and_offsets_fit(spark):
     assert "".join(texts[3][s.start:s.start + s.length] for s in rows[0].removed) == texts[3][10:]
 
 
+def test_sentences_copied_into_longer_lines_go(spark):
+    shared = "Here is one sentence to share. And here comes the next one! "
+    texts = [shared + "Only the first text says this.", "Its own words stand before it. " + shared
+             + "Yes. Its own words stand after it.", f"{shared}\n{shared}", "Own words.\n" + shared[31:]]
+    rows = {r.doc_id: r for r in drop_repeated_lines(frame(spark, texts)).collect()}
+    assert [rows[i - 3].text for i in range(4)] == [
+        texts[0], "Its own words stand before it. Yes. Its own words stand after it.", "", "Own words."]
+    assert [tuple(s) for s in rows[-2].removed] == [(31, 31), (62, 29)]
+
+
 @pytest.mark.parametrize("bounds", [{}, {"BLOCK_DOCS": 7, "FREQUENT": 5, "SKETCHED": 8}])
 def test_shingle_links_equal_all_pairs(spark, monkeypatch, bounds):
     for name, value in bounds.items():
