@@ -9,6 +9,7 @@ component, so the number of links of each vector is then counted inside its comp
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,6 +22,19 @@ from riskloom.session import cut_lineage
 
 #: Vectors in one block of a component, and in one task of a sorted pass.
 BLOCK_ROWS, TASK_ROWS = 1024, 8192
+#: Share of the links near the threshold that all passes together may miss.
+MISSED = 0.001
+
+
+def passes_needed(rows: int, window: int) -> int:
+    """Passes that find nearly all links among ``rows`` vectors of one label.
+
+    The more vectors share a window's worth of key bits, the more bits a pair must agree on to meet,
+    so the chance of one pass falls as a power of the rows. The power fits pairs of cosine 0.98
+    among vectors with a mean cosine of 0.7; vectors spread more evenly meet more often."""
+    if rows <= window:
+        return 1
+    return math.ceil(math.log(MISSED) / math.log1p(-(rows / window) ** -0.156))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -37,13 +51,13 @@ def _keys(batches: Iterator[pa.RecordBatch], passes: int, seed: int) -> Iterator
         lengths = np.array([len(v) for v in batch.column(2)])
         for dim in np.unique(lengths):
             part = batch.filter(pa.array(lengths == dim))
-            planes = np.random.default_rng([seed, dim]).standard_normal((dim, 63 * passes))
-            sides = (_matrix(part.column(2)) @ planes > 0).reshape(part.num_rows, passes, 63)
-            keys = sides @ (np.int64(1) << np.arange(62, -1, -1, dtype=np.int64))
+            rows = _matrix(part.column(2))
             for p in range(passes):
+                planes = np.random.default_rng([seed, dim, p]).standard_normal((dim, 63))
+                keys = (rows @ planes > 0) @ (np.int64(1) << np.arange(62, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(part.num_rows, p, np.int32)), part.column(1),
-                     pa.array(np.full(part.num_rows, dim, np.int32)), pa.array(keys[:, p]),
+                     pa.array(np.full(part.num_rows, dim, np.int32)), pa.array(keys),
                      part.column(0), part.column(2)],
                     ["turn", "label", "dim", "key", "id", "vector"])
 
@@ -119,9 +133,10 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     undefined component, links with nothing; neither does any vector of an empty table. Rows
     that repeat an id count once. Other columns are not read.
 
-    More ``passes`` or a wider ``window`` find more of the links that stand alone; groups of close
-    vectors are found whole, as their members stand side by side. A component of any size is
-    counted in pairs of blocks, never in one task.
+    There are at least ``passes`` passes, and more as the largest label grows, so that links that
+    stand alone are found as surely among many vectors as among few. Groups of close vectors are
+    found whole, as their members stand side by side. A component of any size is counted in pairs
+    of blocks, never in one task.
     """
     v = F.col(vector_col)
     fine = (F.col(label_col).isNotNull() & (F.size(v) > 0)
@@ -131,7 +146,10 @@ def link_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     good = (vectors.filter(fine).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"),
                                         v.cast("array<double>").alias("vector"))
             .dropDuplicates(["id"]))
-    tasks = 1 + passes * vectors.count() // TASK_ROWS
+    total, largest = (vectors.filter(F.col(label_col).isNotNull()).groupBy(label_col).count()
+                      .agg(F.sum("count"), F.max("count")).first())
+    passes = max(passes, passes_needed(largest or 0, window))
+    tasks = 1 + passes * (total or 0) // TASK_ROWS
     spread = (good.withColumn("label", F.xxhash64("label"))
               .mapInArrow(lambda b: _keys(b, passes, seed),
                           "turn int, label long, dim int, key long, id long, vector array<double>"))

@@ -72,6 +72,21 @@ def test_vectors_link_by_cosine_within_a_label(spark):
     assert got == {i: (sum(a == i for a, _ in links), low[i]) for i in low}
 
 
+def test_lone_links_are_found_in_a_large_label(spark):
+    rng = np.random.default_rng(9)
+    n, dim = 4000, 32
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    rows = unit(0.7 ** 0.5 * dim ** -0.5 + 0.3 ** 0.5 * unit(rng.standard_normal((n, dim))))
+    rows[n // 2:] = unit(rows[:n // 2] + 0.19 * unit(rng.standard_normal((n // 2, dim))))
+    near = rows[::20] @ rows.T >= 0.98
+    want = {20 * i: int(row.sum()) - 1 for i, row in enumerate(near)}
+    table = spark.createDataFrame([(i, v, 1) for i, v in enumerate(rows.tolist())],
+                                  "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in link_vectors(table, window=4).filter("vec_id % 20 = 0").collect()}
+    assert sum(want.values()) > 150
+    assert sum(got.values()) >= 0.99 * sum(want.values())
+
+
 def test_shards_fill_evenly_and_few_rows_move(spark):
     names = [f"s{i}" for i in range(10)]
     table, fewer = lookup_table(names, 1009), lookup_table(names[:-1], 1009)
