@@ -111,8 +111,12 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
             runs = lists.flatten().to_numpy().astype(np.int64)
             done = (runs & 1).astype(bool)
             gone = _merged(ids, text[done], runs[done])
-            start = offsets[text[~done]] + (runs[~done] >> (COUNT_BITS + 1))
-            count = (runs[~done] >> 1) & ((1 << COUNT_BITS) - 1)
+            text, runs = text[~done], runs[~done]
+            start = offsets[text] + (runs >> (COUNT_BITS + 1))
+            # A run can come from a longer text with the same id.
+            count = np.minimum((runs >> 1) & ((1 << COUNT_BITS) - 1),
+                               offsets[text + 1] - length + 1 - start)
+            start, count = start[count > 0], count[count > 0]
             order = np.argsort(start)
             start, count = start[order], count[order]
         else:
@@ -121,10 +125,10 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
             count = np.diff(offsets) - length + 1
             start, count = start[count > 0], count[count > 0]
         if depth:
-            edge = np.zeros(len(data) + 1, np.int8)
+            edge = np.zeros(len(data) + 1, np.int32)
             np.add.at(edge, start, 1)
             np.add.at(edge, start + count, -1)
-            start, count, digit = _digits(data, np.cumsum(edge[:-1], dtype=np.int8) > 0,
+            start, count, digit = _digits(data, np.cumsum(edge[:-1], dtype=np.int32) > 0,
                                           length, depth)
         else:
             digit = stretches(data, start, start + count + length - 1)
@@ -203,7 +207,9 @@ def _cut(text: str, runs, length: int):
     spans: list[list[int]] = []
     for run in sorted(int(r) for r in (runs if runs is not None else ()) if r & 1):
         start = run >> (COUNT_BITS + 1)
-        end = start + ((run >> 1) & ((1 << COUNT_BITS) - 1)) + length - 1
+        end = min(start + ((run >> 1) & ((1 << COUNT_BITS) - 1)) + length - 1, len(data))
+        if start >= end:
+            continue
         if spans and start <= spans[-1][1]:
             spans[-1][1] = max(end, spans[-1][1])
         else:
@@ -250,7 +256,7 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             partial(_pass, length=length, depth=depth, parts=parts), PACKED)
         runs = (packed.groupBy("part")
                 .applyInArrow(judge(depth), "id long, run long")
-                .groupBy("id").agg(F.collect_list("run").alias("runs")))
+                .groupBy("id").agg(F.collect_set("run").alias("runs")))
         state = keyed.join(runs, "id", "inner" if depth != length else "left")
     cut = F.udf(lambda text, runs: _cut(text, runs, length),
                 "struct<kept:binary,n_bytes:long,removed:array<struct<start:long,length:long>>>",

@@ -259,6 +259,18 @@ def test_repeated_bytes_go(spark):
         assert r.n_bytes == len(b) and sum(s.length for s in r.removed) == len(gone)
 
 
+@pytest.mark.parametrize("copies", [12, 200])
+def test_many_rows_of_one_id_count_as_one_document(spark, copies):
+    rng = random.Random(10)
+    first, second = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(2))
+    rows = [(1, first), *[(2, "own " + first + second)] * copies, (2, "own"), (2, "own " + first[:90]),
+            (3, second + "end")]
+    got = drop_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, bytes(r.kept).decode(), sum(s.length for s in r.removed)) for r in got) == sorted(
+        [(1, first, 0), *[(2, "own " + second, 300)] * copies, (2, "own", 0), (2, "own ", 90),
+         (3, "end", 300)])
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = frame(spark, ["a"]).filter("doc_id > 5")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
