@@ -25,6 +25,18 @@ def test_results_csv_is_one_file_with_every_row(spark, small, tmp_path):
         assert (json.loads(out["reasons"]) if out["reasons"] else None) == row.reasons
 
 
+def test_results_of_the_whole_ledger_are_written_in_parallel(spark, small, tmp_path):
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        back = sc.sink_results_csv(spark, small, str(tmp_path / "out"))
+        assert len(list((tmp_path / "out").glob("part-*"))) > 1
+        assert back.count() == sc.scored_transfers(spark, small).count()
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_results_are_finished_before_the_writing_task(spark, small):
     plan = sc.export_rows(sc.scored_transfers(spark, small))._jdf.queryExecution().executedPlan()
     lines = plan.toString().splitlines()
