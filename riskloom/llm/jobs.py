@@ -14,6 +14,7 @@ from riskloom.llm.line_dedup import drop_repeated_lines
 from riskloom.llm.line_quality import score_quality, train_quality
 from riskloom.llm.piece_tokenizer import encode_texts
 from riskloom.llm.repeated_spans import drop_repeated_spans
+from riskloom.llm.secret_spans import find_secrets, train_secrets
 from riskloom.llm.sharding import assign_shards
 from riskloom.llm.shingle_join import link_documents
 from riskloom.llm.toxicity import score_toxicity, train_toxicity
@@ -105,3 +106,20 @@ def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document with the benchmark items that it holds."""
     return find_benchmark_items(read_table(spark, root, "documents"),
                                 read_table(spark, root, "benchmark"))
+
+
+def documents_with_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """How many secrets of each known kind every document holds, and where all its secrets stand."""
+    docs = read_table(spark, root, "documents")
+    spans = F.col("spans")
+
+    def count(kind: str):
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(array):
+        return F.array_join(F.transform(array, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    known = listed(F.filter(spans, lambda s: s["kind"] != "learned"))
+    return find_secrets(docs, train_secrets(docs)).select(
+        "doc_id", count("assign"), count("access"), count("hex"),
+        F.sha2(known.cast("binary"), 256).alias("base_sha256"), listed(spans).alias("spans"))
