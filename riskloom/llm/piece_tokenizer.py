@@ -130,12 +130,14 @@ def encoder(model: str) -> PieceEncoder:
 
 
 def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 model: str | None = None) -> DataFrame:
+                 model: str | None = None, remember: bool = True) -> DataFrame:
     """One row per row of ``docs``: id, the text's token ids, and the text decoded from them.
 
     A null or empty text has no ids and decodes to an empty text. Repeated rows stay repeated and
     an empty table gives an empty result. Texts of any length are encoded whole; other columns
-    are not read. ``model`` is a path that every executor can open.
+    are not read. ``model`` is a path that every executor can open. Workers remember the words they
+    have encoded for their next tasks, unless ``remember`` is false; that frees the memory for other
+    steps of the same session.
     """
     path = model or default_model()
     rows = in_small_batches(docs).select(F.col(id_col), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
@@ -152,5 +154,7 @@ def encode_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                     [part.column(0), pa.array(ids, pa.list_(pa.int32())),
                      pa.array(own.library.decode(ids, num_threads=1), pa.string())],
                     [id_col, "ids", "decoded"])
+        if not remember:
+            own.known.clear()
 
     return rows.mapInArrow(encode, schema)
