@@ -26,8 +26,8 @@ from riskloom.llm.components import components
 from riskloom.llm.hashing import in_small_batches, mix, portions, shingles, utf8, words
 from riskloom.session import cut_lineage
 
-#: Token classes for the counts, as bits of the token's hash; counts travel in rows of PIECE.
-CLASS_BITS, PIECE = 18, 1 << 16
+#: Token classes for the counts, as bits of the token's hash.
+CLASS_BITS = 18
 #: A token of a class this much above the middle one is frequent.
 FREQUENT = 1000
 #: Sets under one index key that are compared by sketch; beyond, all go to one candidate group.
@@ -53,23 +53,16 @@ def _count_classes(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Rec
     for batch in portions(batches, 1):
         token, _ = _tokens(batch.column(1), k)
         counts += np.bincount(token >> np.uint64(64 - CLASS_BITS), minlength=len(counts))
-    yield pa.RecordBatch.from_arrays(
-        [pa.array(np.arange(len(counts) // PIECE), pa.int32()),
-         pa.array([c.tobytes() for c in counts.reshape(-1, PIECE)], pa.binary())],
-        ["piece", "counts"])
-
-
-def _add_counts(table: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-    return pa.table({"piece": table["piece"][:1], "counts": pa.array([total.tobytes()])})
+    held = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(counts[held])], ["class", "n"])
 
 
 def _class_order(texts: DataFrame, k: int) -> tuple[np.ndarray, int]:
     """The rank of each token class by its count, and the first rank that counts as frequent."""
-    rows = (texts.mapInArrow(partial(_count_classes, k=k), "piece int, counts binary")
-            .groupBy("piece").applyInArrow(_add_counts, "piece int, counts binary").collect())
-    counts = np.concatenate([np.frombuffer(r.counts, np.int64) for r in sorted(rows)]
-                            or [np.zeros(1 << CLASS_BITS, np.int64)])
+    total = (texts.mapInArrow(partial(_count_classes, k=k), "class long, n long")
+             .groupBy("class").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(1 << CLASS_BITS, np.int64)
+    counts[total["class"].to_numpy()] = total["n"].to_numpy()
     order = np.argsort(counts, kind="stable")
     rank = np.empty(len(order), np.uint64)
     rank[order] = np.arange(len(order))
@@ -202,10 +195,11 @@ def _links_in_groups(texts: DataFrame, groups: DataFrame, k: int, least: tuple[i
     def decide(table: pa.Table) -> pa.Table:
         return _decide(table, k, least)
 
+    # A repeated id can also hold a text without words, which links with nothing.
+    texts = texts.filter(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     sizes = groups.groupBy("component").agg(
         F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("blocks"))
-    members = (texts.join(groups, texts["id"] == groups["node"]).join(sizes, "component")
-               .filter("text is not null"))
+    members = texts.join(groups, texts["id"] == groups["node"]).join(sizes, "component")
     own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     # Each block of a large group also holds the group's first document, which joins most of it.
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
