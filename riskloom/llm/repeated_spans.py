@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import BLOCK, in_small_batches, portions, stretches, utf8, windows
+from riskloom.llm.hashing import BLOCK, in_small_batches, mix, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
 RANGE_BYTES = 6 << 20
@@ -105,8 +105,8 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
     for batch in portions(batches, 1):
         ids = batch.column(0).to_numpy()
         data, offsets = utf8(batch.column(1))
-        if batch.num_columns == 3:
-            lists = batch.column(2)
+        if "runs" in batch.schema.names:
+            lists = batch.column("runs")
             text = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
             runs = lists.flatten().to_numpy().astype(np.int64)
             done = (runs & 1).astype(bool)
@@ -161,7 +161,8 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
             if len(docs):
                 add(int(ids[0]) % parts, True, none, docs, done, none)
         digit, doc, run, known = digit[asks], doc[asks], run[asks], known[asks]
-        part = ((digit >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        # Digits are the smallest of several hashes, so they crowd near zero until mixed anew.
+        part = ((mix(digit) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         for p in np.flatnonzero(np.diff(cuts)):
@@ -223,7 +224,8 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                         length: int = 50, carry: Sequence[str] = ()) -> DataFrame:
     """One row per row of ``docs``: id, the UTF-8 bytes that stay, the byte count before, and the
     removed spans (start and length in bytes, in order, apart from each other). The columns that
-    ``carry`` names come back unchanged, in one more column, the struct ``carried``.
+    ``carry`` names, small ones at best, come back unchanged in one more column, the struct
+    ``carried``.
 
     A byte goes if a string of ``length`` bytes that covers it also starts in a document with a
     smaller id. Strings are judged on the input, may overlap, and never cross documents. A null
@@ -252,7 +254,8 @@ def drop_repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     state = texts
     for depth in (20, 0, length - 7, length):
-        packed = state.drop("carried").mapInArrow(
+        # With the carried columns left in, all passes read one and the same exchange.
+        packed = state.mapInArrow(
             partial(_pass, length=length, depth=depth, parts=parts), PACKED)
         runs = (packed.groupBy("part")
                 .applyInArrow(judge(depth), "id long, run long")

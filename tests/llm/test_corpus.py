@@ -5,10 +5,11 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
-from riskloom.llm import shingle_join
+from riskloom.llm import repeated_spans, shingle_join
 from riskloom.llm.components import components
 from riskloom.llm.decontaminate import find_benchmark_items
 from riskloom.llm.embedding_dedup import link_vectors
@@ -282,3 +283,21 @@ def test_empty_tables_give_empty_results(spark):
         find_benchmark_items(docs, docs.withColumnRenamed("doc_id", "item_id")),
         link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_repeated_ids_with_empty_texts_link_as_one_document(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(2, ""), (1, text), (2, text + " x"), (2, None), (3, " "), (4, "other words here")]
+    got = shingle_join.link_documents(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
+def test_ranges_of_digits_fill_evenly():
+    rng = random.Random(6)
+    text = "".join(rng.choices("abcdefghijklmnop ", k=400_000))
+    batch = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([text])], ["id", "text"])
+    sizes = np.zeros(100)
+    for out in repeated_spans._pass(iter([batch]), 50, 20, 100):
+        for part, docs in zip(out["part"].to_pylist(), out["docs"].to_pylist()):
+            sizes[part] += len(docs)
+    assert sizes.min() > 0.5 * sizes.mean() and sizes.max() < 2 * sizes.mean()
