@@ -33,13 +33,13 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """All documents, without the byte strings that earlier ones hold; n_chars follows the text.
     A letter that loses some of its bytes goes whole, with any replacement marks of that text, and
     documents left without text go too."""
-    cut = drop_repeated_spans(docs, carry=docs.columns)
+    cut = drop_repeated_spans(docs, carry=[c for c in docs.columns if c != "text"])
     kept = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(kept), kept).otherwise(
         F.translate(F.make_valid_utf8(kept), "\ufffd", ""))
     new = {"text": F.col("new_text"), "n_chars": F.length("new_text").cast("long")}
     return (cut.select("carried", whole.alias("new_text")).filter(F.trim("new_text") != "")
-            .select(*(new.get(c, F.col("carried")[c]).alias(c) for c in docs.columns)))
+            .select(*((new[c] if c in new else F.col("carried")[c]).alias(c) for c in docs.columns)))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of every document, ready for training."""
-    return encode_texts(docs).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
+    return encode_texts(docs, remember=False).select("doc_id", "ids", F.size("ids").alias("n_tokens"))
 
 
 STAGES = [
