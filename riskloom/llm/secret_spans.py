@@ -256,8 +256,11 @@ def train_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Fit on pieces of ``letters`` letters from ``sample`` documents at most, drawn by a hash of id
     and text. Pieces in which a pattern already finds a secret are left out. Without any text there
     is no model."""
-    drawn = (docs.filter(F.length(F.trim(text_col)) > 0)
-             .select(F.xxhash64(id_col, text_col).alias("h"), F.col(text_col).alias("text"))
+    texts = docs.filter(F.length(F.trim(text_col)) > 0).select(
+        F.xxhash64(id_col, text_col).alias("h"), F.col(text_col).alias("text"))
+    # Few more than the sample leave their tasks, however many tasks there are.
+    share = docs.count() // (4 * sample) + 1
+    drawn = (texts.filter(F.pmod(F.shiftright("h", 32), F.lit(share)) == 0)
              .select("h", F.substring("text", (F.pmod("h", F.greatest(
                  F.length("text") - letters, F.lit(1))) + 1).cast("int"), F.lit(letters)).alias("text"))
              .orderBy("h", "text").limit(sample))
