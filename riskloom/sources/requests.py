@@ -15,14 +15,20 @@ from riskloom.config import KNOWN_TYPES, MONEY_COLUMNS
 from riskloom.functions.numeric import parse_decimal
 
 BODY_MAP = "_body"
+BODY_END = "<end of body>"
 BALANCE_FIELDS = ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")
 
 
 def with_body(df: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed body as a string map (null when the body is not a JSON object, or
-    has text after it, which the parser alone would let pass)."""
-    parsed = F.from_json(F.col(body), "map<string,string>")
-    return df.withColumn(BODY_MAP, F.when(F.col(body).rlike(r"\}\s*$"), parsed))
+    """Add the parsed body as a string map, null when the body is not one JSON object and nothing
+    else.
+
+    The parser stops at the end of the first value, so the body is also read as the first of two
+    array elements: whatever follows the object then breaks the array or shifts its end."""
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit(f',"{BODY_END}"]')), "array<string>")
+    whole = ((F.size(wrapped) == 2) & (F.get(wrapped, F.lit(1)) == BODY_END)
+             & ~F.contains(F.col(body), F.lit(f'"{BODY_END}"')))
+    return df.withColumn(BODY_MAP, F.when(whole, F.from_json(F.col(body), "map<string,string>")))
 
 
 def present(key: str) -> Column:

@@ -13,6 +13,8 @@ records which batches are committed, so a restart neither repeats nor skips inpu
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -51,8 +53,10 @@ def read_table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(path.rsplit("/", 1)[0])
 
 
-def unseen_requests(batch: DataFrame, out: str, job: str, batch_id: int) -> DataFrame:
-    """The batch's requests that no earlier batch of the job held, one row per request_seq.
+@contextmanager
+def unseen_requests(batch: DataFrame, out: str, job: str, batch_id: int) -> Iterator[DataFrame]:
+    """The batch's requests that no earlier batch of the job held, one row per request_seq. They are
+    kept in memory until the block ends.
 
     What this batch brings is recorded under its own number, and only smaller numbers are looked
     up, so a batch replayed after a failure finds the same requests again."""
@@ -65,9 +69,12 @@ def unseen_requests(batch: DataFrame, out: str, job: str, batch_id: int) -> Data
                 .filter((F.col("batch_id") < batch_id) & F.col("_day").isin(days)))
         rows = rows.join(seen.select("request_seq"), "request_seq", "left_anti")
     rows = rows.persist()
-    (rows.select("request_seq", "_day").write.mode("overwrite").partitionBy("_day")
-     .parquet(f"{folder}/batch_id={batch_id}"))
-    return rows.drop("_day")
+    try:
+        (rows.select("request_seq", "_day").write.mode("overwrite").partitionBy("_day")
+         .parquet(f"{folder}/batch_id={batch_id}"))
+        yield rows.drop("_day")
+    finally:
+        rows.unpersist()
 
 
 def checked_requests(df: DataFrame) -> DataFrame:
@@ -99,18 +106,19 @@ def start_scoring(spark: SparkSession, root: str, out: str, available_now: bool
     requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_requests(unseen_requests(batch, out, "scoring", batch_id)).persist()
-        scored = rule_scored(checked)
-        _write_batch(scored, f"{out}/scored", batch_id)
-        _write_batch(checked.filter(~F.col("accepted")).select(
-            "request_seq", "received_at", "source", "body", "violations"),
-            f"{out}/quarantine", batch_id)
-        audit = checked.select("request_seq", "received_at", "source", "body", "accepted",
-                               "violations").join(
-            scored.select("request_seq", "transaction_id", "fraud_probability", "risk_level",
-                          "decision", "method", "score"), "request_seq", "left")
-        _write_batch(audit, f"{out}/audit", batch_id)
-        checked.unpersist()
+        with unseen_requests(batch, out, "scoring", batch_id) as new:
+            checked = checked_requests(new).persist()
+            scored = rule_scored(checked)
+            _write_batch(scored, f"{out}/scored", batch_id)
+            _write_batch(checked.filter(~F.col("accepted")).select(
+                "request_seq", "received_at", "source", "body", "violations"),
+                f"{out}/quarantine", batch_id)
+            audit = checked.select("request_seq", "received_at", "source", "body", "accepted",
+                                   "violations").join(
+                scored.select("request_seq", "transaction_id", "fraud_probability", "risk_level",
+                              "decision", "method", "score"), "request_seq", "left")
+            _write_batch(audit, f"{out}/audit", batch_id)
+            checked.unpersist()
 
     writer = requests.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoints/scoring")
@@ -129,18 +137,19 @@ def start_metrics(spark: SparkSession, root: str, out: str, available_now: bool
     requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(unseen_requests(batch, out, "metrics", batch_id))
-        _write_batch(scored.agg(
-            F.count(F.lit(1)).alias("total"),
-            F.count_if(F.col("risk_level") == "HIGH").alias("high"),
-            F.coalesce(F.sum("fraud_probability"), F.lit(0.0)).alias("probability")),
-            f"{out}/totals", batch_id)
-        total, high = F.sum("total"), F.sum("high")
-        (spark.read.parquet(f"{out}/totals").filter(F.col("batch_id") <= batch_id)
-         .agg(total.alias("total_predictions"), high.alias("high_risk_count"),
-              F.coalesce(F.try_divide(high, total), F.lit(0.0)).alias("alert_rate"),
-              F.try_divide(F.sum("probability"), total).alias("avg_probability"))
-         .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/metrics"))
+        with unseen_requests(batch, out, "metrics", batch_id) as new:
+            scored = score_requests(new)
+            _write_batch(scored.agg(
+                F.count(F.lit(1)).alias("total"),
+                F.count_if(F.col("risk_level") == "HIGH").alias("high"),
+                F.coalesce(F.sum("fraud_probability"), F.lit(0.0)).alias("probability")),
+                f"{out}/totals", batch_id)
+            total, high = F.sum("total"), F.sum("high")
+            (spark.read.parquet(f"{out}/totals").filter(F.col("batch_id") <= batch_id)
+             .agg(total.alias("total_predictions"), high.alias("high_risk_count"),
+                  F.coalesce(F.try_divide(high, total), F.lit(0.0)).alias("alert_rate"),
+                  F.try_divide(F.sum("probability"), total).alias("avg_probability"))
+             .withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{out}/metrics"))
 
     writer = requests.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoints/metrics")
@@ -170,14 +179,15 @@ def start_model_refresh(spark: SparkSession, root: str, out: str, available_now:
     requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = rq.record_contract(unseen_requests(batch, out, "refresh", batch_id)).filter(
-            "accepted").select("request_seq", "received_at")
-        cards = spark.read.parquet(table_path(root, "model_cards"))
-        stamped = live_versions(accepted, cards).persist()
-        _write_batch(stamped, f"{out}/stamped", batch_id)
-        _write_batch(stamped.groupBy("model_version").agg(F.count(F.lit(1)).alias("requests")),
-                     f"{out}/versions_used", batch_id)
-        stamped.unpersist()
+        with unseen_requests(batch, out, "refresh", batch_id) as new:
+            accepted = rq.record_contract(new).filter(
+                "accepted").select("request_seq", "received_at")
+            cards = spark.read.parquet(table_path(root, "model_cards"))
+            stamped = live_versions(accepted, cards).persist()
+            _write_batch(stamped, f"{out}/stamped", batch_id)
+            _write_batch(stamped.groupBy("model_version").agg(F.count(F.lit(1)).alias("requests")),
+                         f"{out}/versions_used", batch_id)
+            stamped.unpersist()
 
     writer = requests.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoints/refresh")
@@ -220,15 +230,15 @@ def start_model_scoring(spark: SparkSession, root: str, bundle: ServingBundle, o
     requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        checked = checked_requests(
-            unseen_requests(batch, out, "model-scoring", batch_id)).persist()
-        scored = model_scored(checked, bundle).persist()
-        _write_batch(scored, f"{out}/scored", batch_id)
-        audit = checked.select("request_seq", "received_at", "source", "body", "accepted",
-                               "violations").join(scored, "request_seq", "left")
-        _write_batch(audit, f"{out}/audit", batch_id)
-        scored.unpersist()
-        checked.unpersist()
+        with unseen_requests(batch, out, "model-scoring", batch_id) as new:
+            checked = checked_requests(new).persist()
+            scored = model_scored(checked, bundle).persist()
+            _write_batch(scored, f"{out}/scored", batch_id)
+            audit = checked.select("request_seq", "received_at", "source", "body", "accepted",
+                                   "violations").join(scored, "request_seq", "left")
+            _write_batch(audit, f"{out}/audit", batch_id)
+            scored.unpersist()
+            checked.unpersist()
 
     writer = requests.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoints/model-scoring")

@@ -87,3 +87,14 @@ def test_serving_features_and_alignment(spark):
     aligned = model_inputs(rq.coerce_defaults(df), 100.0, 10.0).select(
         F.array(*align_columns(["amount", "merchant_velocity", "amount_vs_balance_orig"])).alias("v"))
     assert aligned.first().v == [1000.0, 0.0, 0.0]
+
+
+def test_text_after_the_object_is_refused(spark):
+    good = ('{"step": 1, "type": "PAYMENT", "amount": 5, "nameOrig": "C1", "nameDest": "M1", "oldbalanceOrg": 1,'
+            ' "newbalanceOrig": 1, "oldbalanceDest": 0, "newbalanceDest": 0}')
+    after = ["", " \n", '{"x":1}', " }", "]", ',"x":{}', "],{}", " x}", ',"<end of body>"],{}']
+    rows = [(i, None, "web", good + text) for i, text in enumerate(after)]
+    frame = spark.createDataFrame(rows, "request_seq long, received_at timestamp, source string, body string")
+    accepted = {r.request_seq: r.accepted for r in rq.record_contract(frame).collect()}
+    assert [i for i, ok in accepted.items() if ok] == [0, 1]
+    assert sorted(r.request_seq for r in rq.coerce_defaults(frame).collect()) == [0, 1]
