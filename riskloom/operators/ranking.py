@@ -52,10 +52,12 @@ def range_buckets(df: DataFrame, column: str, buckets: int) -> DataFrame:
 def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str],
                          weights: dict[str, str | None],
                          groups: Sequence[str] = (), buckets: int | None = None,
-                         materialize: bool = True) -> DataFrame:
+                         materialize: bool = True,
+                         maxima: dict[str, str] | None = None) -> DataFrame:
     """For each row add, per ``weights`` entry ``out -> weight column``, the sum of that weight
     over the rows of the same group that come strictly before it in ascending ``order_cols``
-    order. A weight of None counts rows, which yields a 0-based position.
+    order. A weight of None counts rows, which yields a 0-based position. ``maxima`` likewise names
+    columns whose largest value before the row is added (null before the first).
 
     The leading order column must be numeric; later ones only break ties inside a bucket.
     """
@@ -78,20 +80,29 @@ def exclusive_prefix_sum(df: DataFrame, order_cols: Sequence[str],
         staged = staged.withColumn(f"_rank_local_{name}",
                                    F.coalesce(F.sum(name).over(in_bucket), F.lit(0)))
 
+    maxima = maxima or {}
+    for i, column in enumerate(maxima.values()):
+        staged = staged.withColumn(f"_rank_most_{i}", F.max(column).over(in_bucket))
+
     totals = staged.groupBy(*groups, BUCKET_COL).agg(
-        *[F.sum(name).alias(f"_rank_total_{name}") for name in tmp_names.values()])
+        *[F.sum(name).alias(f"_rank_total_{name}") for name in tmp_names.values()],
+        *[F.max(column).alias(f"_rank_top_{i}") for i, column in enumerate(maxima.values())])
     earlier = (Window.partitionBy(*groups).orderBy(BUCKET_COL)
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select(
         *groups, BUCKET_COL,
         *[F.coalesce(F.sum(f"_rank_total_{name}").over(earlier), F.lit(0))
-          .alias(f"_rank_offset_{name}") for name in tmp_names.values()])
+          .alias(f"_rank_offset_{name}") for name in tmp_names.values()],
+        *[F.max(f"_rank_top_{i}").over(earlier).alias(f"_rank_before_{i}")
+          for i in range(len(maxima))])
     if not groups:
         # One row per bucket: the bucket count bounds this side, so it is safe to broadcast.
         offsets = F.broadcast(offsets)
     joined = staged.join(offsets, [*groups, BUCKET_COL], "inner")
     for out, name in tmp_names.items():
         joined = joined.withColumn(out, F.col(f"_rank_offset_{name}") + F.col(f"_rank_local_{name}"))
+    for i, out in enumerate(maxima):
+        joined = joined.withColumn(out, F.greatest(f"_rank_most_{i}", f"_rank_before_{i}"))
     drop = [BUCKET_COL] + [c for c in joined.columns if c.startswith("_rank_")]
     return joined.drop(*drop)
 
