@@ -5,8 +5,8 @@ Neighbours. Every fraud row is projected on one unit vector (weighted by each fe
 and the rows are numbered in projection order with the distributed prefix sum. The k rows on
 each side in that order give k candidates per row, whose k-th smallest distance r(x) bounds the
 true k-nearest distance. A projection onto a unit vector never lengthens a distance, so every
-true neighbour y satisfies |p(y) - p(x)| <= r(x): a band join on the projection (rows bucketed
-into cells of the median radius) finds all of them, and the k nearest in the band are exact.
+true neighbour y satisfies |p(y) - p(x)| <= r(x): a band join on the projection (in cells of equally
+many rows) finds all of them, and the k nearest in the band are exact.
 
 Synthetic rows. Their number is the class gap; their indices come from ``spark.range``, so the
 generation is spread over the cluster however few fraud rows there are. Index g uses fraud row
@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.operators.ranking import positions
+from riskloom.operators.ranking import exclusive_prefix_sum, positions
 from riskloom.session import cut_lineage
 
 SMOTE_FEATURES = ("step", "amount", "oldbalanceOrg", "newbalanceOrig", "oldbalanceDest",
@@ -28,6 +28,8 @@ NEIGHBOURS = 5
 # row) is broadcast to the generator; above it each generator row joins its source by shuffle,
 # and each source then feeds only a few synthetic rows.
 BROADCAST_SOURCE_ROWS = 100_000
+#: Rows of one cell of the neighbour search.
+CELL_ROWS = 64
 UNIT = float(2 ** 53)
 
 
@@ -67,16 +69,23 @@ def nearest_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FE
     by_row = Window.partitionBy("a_" + id_col).orderBy("_d", "b_" + id_col)
     radius = (near.withColumn("_r", F.row_number().over(by_row)).filter(F.col("_r") <= k)
               .groupBy("a_" + id_col).agg(F.max("_d").alias("_radius")))
-    width = radius.select(F.percentile_approx("_radius", 0.5, 1000)).first()[0] or 0.0
-    width = width if width > 0 else 1.0
-    # Band join: each row probes the projection cells its radius reaches.
-    queries = side("a_", cols).join(radius, "a_" + id_col).withColumn(
-        "_cell", F.explode(F.sequence(F.floor((F.col("a__p") - F.col("_radius")) / width),
-                                      F.floor((F.col("a__p") + F.col("_radius")) / width))))
-    targets = side("b_", cols).withColumn("_cell", F.floor(F.col("b__p") / width))
+    # Band join. Cells hold equally many rows in projection order, so none is empty and none is
+    # crowded however the values lie; a row probes the cells from the first row in its band to the last.
+    reach = F.col("_radius") * (1 + 1e-9)
+    probes = side("a_", cols).join(radius, "a_" + id_col)
+    ends = probes.select("a_" + id_col, F.inline(F.array(
+        F.struct((F.col("a__p") - reach).alias("_at"), F.lit(0).alias("_kind"), F.lit(0).alias("_one")),
+        F.struct((F.col("a__p") + reach).alias("_at"), F.lit(2).alias("_kind"), F.lit(0).alias("_one")))))
+    line = ends.union(side("a_", cols).select("a_" + id_col, "a__p", F.lit(1), F.lit(1)))
+    band = (exclusive_prefix_sum(line, ["_at", "_kind", "a_" + id_col], {"_before": "_one"})
+            .groupBy("a_" + id_col).agg(F.max(F.when(F.col("_kind") == 0, F.col("_before"))).alias("_from"),
+                                        F.max(F.when(F.col("_kind") == 2, F.col("_before"))).alias("_to")))
+    queries = probes.join(band, "a_" + id_col).withColumn("_cell", F.explode(F.sequence(
+        F.expr(f"_from div {CELL_ROWS}"), F.expr(f"(_to - 1) div {CELL_ROWS}"))))
+    targets = side("b_", cols).withColumn("_cell", F.expr(f"b__pos div {CELL_ROWS}"))
     pairs = queries.join(targets, "_cell").filter(
         (F.col("a_" + id_col) != F.col("b_" + id_col))
-        & (F.abs(F.col("b__p") - F.col("a__p")) <= F.col("_radius")))
+        & (F.abs(F.col("b__p") - F.col("a__p")) <= reach))
     pairs = pairs.withColumn("_d", _distance(features, "a_", "b_"))
     ranked = pairs.withColumn("_r", F.row_number().over(by_row)).filter(F.col("_r") <= k)
     entry = F.struct(F.col("_d").alias("distance"), F.col("b_" + id_col).alias("id"),

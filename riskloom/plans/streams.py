@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.training import load_bundle
+from riskloom.operators.training import find_bundle
 from riskloom.plans.training import published_bundle
 from riskloom.session import run_dir
 from riskloom.sources import requests as rq
@@ -51,18 +51,24 @@ def stream_model_refresh(spark: SparkSession, root: str, out: str | None = None)
         "request_seq", "model_version", "features_used")
 
 
-def serving_bundle(spark: SparkSession, root: str) -> st.ServingBundle:
-    path = published_bundle(spark, root)
-    model, card = load_bundle(spark, path)
+def serving_bundle(spark: SparkSession, path: str) -> st.ServingBundle | None:
+    """The saved bundle below ``path`` as scoring needs it; None where none was saved."""
+    found = find_bundle(spark, path)
+    if found is None:
+        return None
+    model, card = found
     return st.ServingBundle(model=model, features=card.features,
                             threshold=card.optimal_threshold, amount_mean=card.amount_mean,
                             amount_std=card.amount_std, version=path.rsplit("/", 1)[-1])
 
 
-def stream_score_requests_ml(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Score the request stream with a trained bundle and the rules together."""
+def stream_score_requests_ml(spark: SparkSession, root: str, out: str | None = None,
+                             bundle: str | None = None) -> DataFrame:
+    """Score the request stream with the bundle at the path ``bundle`` and the rules together, by the
+    rules alone where no model was saved. By default a bundle trained on ``root`` is used."""
     target = out or run_dir(spark, "stream-model-scoring")
-    _run(st.start_model_scoring(spark, root, serving_bundle(spark, root), target))
+    saved = serving_bundle(spark, bundle or published_bundle(spark, root))
+    _run(st.start_model_scoring(spark, root, saved, target))
     return st.read_output(spark, f"{target}/scored").select(
         "request_seq", "transaction_id", "fraud_probability", "risk_level", "decision", "method",
         "model_version", "features_used")
@@ -78,7 +84,7 @@ def recent_predictions(spark: SparkSession, root: str, n: int = 10) -> DataFrame
 
 def predict_probability(spark: SparkSession, root: str) -> DataFrame:
     """Fraud probability of every accepted request from the trained bundle."""
-    bundle = serving_bundle(spark, root)
+    bundle = serving_bundle(spark, published_bundle(spark, root))
     accepted = rq.record_contract(requests(spark, root)).filter("accepted")
     feats = st.model_inputs(rq.coerce_defaults(accepted), bundle.amount_mean, bundle.amount_std,
                             keep=("request_seq",))

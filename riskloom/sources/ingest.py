@@ -61,31 +61,35 @@ def processed_path(shared: str, source: str) -> str:
     return f"{shared}/riskloom/processed/transfers-{digest}"
 
 
-def source_state(spark: SparkSession, source: str) -> str:
-    """A digest of the names, sizes and times of the files under ``source``."""
-    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
-    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(hpath, True)
-    found = []
-    while files.hasNext():
-        f = files.next()
-        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
+def source_state(rows: DataFrame) -> str:
+    """A digest of the names, sizes and times of the files that hold ``rows``, listed by Spark."""
+    files = rows.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    found = files.distinct().agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{found[0]} {found[1]}"
 
 
 def load_ledger(spark: SparkSession, source: str, processed: str) -> DataFrame:
-    """The ledger typed and de-duplicated on seq. The processed Parquet copy is reused while the
-    files of ``source`` are those it was built from; otherwise a new one is built and written, in
-    a folder of its own below ``processed``. A failed write only warns: the rows are still
-    returned."""
-    processed = f"{processed}/{source_state(spark, source)}"
+    """The ledger typed and de-duplicated on seq. The processed Parquet copy below ``processed`` is
+    reused while the files of ``source`` are those it was built from; otherwise a new one replaces it,
+    so there is one copy at a time. A failed write only warns: the rows are still returned."""
+    raw = spark.read.parquet(source)
+    rows = typed(raw).dropDuplicates(["seq"]).select(*LEDGER_COLUMNS)
+    copy, state = f"{processed}/rows", source_state(raw)
+
+    def note(text: str) -> None:
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.mode("overwrite").text(
+            f"{processed}/source")
+
     try:
-        return spark.read.parquet(processed)
+        if spark.read.text(f"{processed}/source").first()["value"] == state:
+            return spark.read.parquet(copy)
     except AnalysisException:
         pass
-    rows = typed(spark.read.parquet(source)).dropDuplicates(["seq"]).select(*LEDGER_COLUMNS)
     try:
-        rows.write.mode("overwrite").option("compression", "snappy").parquet(processed)
-        return spark.read.parquet(processed)
+        note("in progress")  # a copy cut off halfway is never taken for a whole one
+        rows.write.mode("overwrite").option("compression", "snappy").parquet(copy)
+        note(state)
+        return spark.read.parquet(copy)
     except Exception as exc:
         log.warning("could not write the processed copy to %s: %s", processed, exc)
         return rows

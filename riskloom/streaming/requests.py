@@ -207,9 +207,15 @@ class ServingBundle:
     version: str
 
 
-def model_scored(df: DataFrame, bundle: ServingBundle) -> DataFrame:
-    """Accepted requests scored by the model and the rules together (hybrid decision)."""
+def model_scored(df: DataFrame, bundle: ServingBundle | None) -> DataFrame:
+    """Accepted requests scored by the model and the rules together (hybrid decision); by the rules
+    alone when there is no model."""
     accepted = df.filter("accepted")
+    if bundle is None:
+        return hybrid(accepted, F.lit(None).cast("double"), F.lit(0.5)).select(
+            "request_seq", rq.request_ids().alias("transaction_id"), "fraud_probability", "risk_level",
+            "decision", "method", F.lit(None).cast("string").alias("model_version"),
+            F.lit(0).alias("features_used"))
     coerced = rq.coerce_defaults(accepted.select("request_seq", "received_at", "body"))
     feats = model_inputs(coerced, bundle.amount_mean, bundle.amount_std,
                          keep=("request_seq",))
@@ -223,10 +229,10 @@ def model_scored(df: DataFrame, bundle: ServingBundle) -> DataFrame:
         F.lit(len(bundle.features)).alias("features_used"))
 
 
-def start_model_scoring(spark: SparkSession, root: str, bundle: ServingBundle, out: str,
+def start_model_scoring(spark: SparkSession, root: str, bundle: ServingBundle | None, out: str,
                         available_now: bool = True):
-    """Score the request stream with a model bundle and the rules; write responses and an
-    audit log of every input with its result."""
+    """Score the request stream with a model bundle (None: no model yet) and the rules; write responses
+    and an audit log of every input with its result."""
     requests = read_table_stream(spark, root, "transfer_requests")
 
     def write(batch: DataFrame, batch_id: int) -> None:

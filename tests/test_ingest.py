@@ -83,3 +83,4 @@ def test_processed_copy_follows_a_growing_ledger(spark, small):
         rows.filter(F.col("seq") % 2 == part).write.mode("append").parquet(source)
         got = ingest.load_ledger(spark, source, target).count()
         assert got == spark.read.parquet(source).count()
+        assert len([f for f in os.listdir(target) if not f.startswith(".")]) == 2  # one copy, one note

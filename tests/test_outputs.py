@@ -9,13 +9,17 @@ from riskloom.plans import scoring as sc
 
 
 def test_results_csv_is_one_file_with_every_row(spark, small, tmp_path):
-    scored = sc.scored_transfers(spark, small)
-    sc.export_results_csv(scored, str(tmp_path / "out"))
-    [part] = (tmp_path / "out").glob("part-*")
-    with part.open(newline="", encoding="utf-8") as f:
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")  # so that several tasks write
+    try:
+        back = sc.sink_results_csv(spark, small, str(tmp_path / "out.csv"))
+    finally:
+        spark.conf.set(name, before)
+    with (tmp_path / "out.csv").open(newline="", encoding="utf-8") as f:
         written = {int(r["seq"]): r for r in csv.DictReader(f)}
-    rows = scored.collect()
-    assert len(rows) == len(written) > 0
+    rows = sc.scored_transfers(spark, small).collect()
+    assert len(rows) == len(written) == back.count() > 0
     for row in rows:
         out = written[row.seq]
         assert list(out) == list(sc.EXPORT_COLUMNS)
@@ -25,24 +29,9 @@ def test_results_csv_is_one_file_with_every_row(spark, small, tmp_path):
         assert (json.loads(out["reasons"]) if out["reasons"] else None) == row.reasons
 
 
-def test_results_of_the_whole_ledger_are_written_in_parallel(spark, small, tmp_path):
-    name = "spark.sql.adaptive.coalescePartitions.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "false")
-    try:
-        back = sc.sink_results_csv(spark, small, str(tmp_path / "out"))
-        assert len(list((tmp_path / "out").glob("part-*"))) > 1
-        assert back.count() == sc.scored_transfers(spark, small).count()
-    finally:
-        spark.conf.set(name, before)
-
-
-def test_results_are_finished_before_the_writing_task(spark, small):
+def test_no_task_holds_all_results(spark, small):
     plan = sc.export_rows(sc.scored_transfers(spark, small))._jdf.queryExecution().executedPlan()
-    lines = plan.toString().splitlines()
-    last = next(i for i, line in enumerate(lines) if "Exchange SinglePartition" in line)
-    assert not any("Join" in line for line in lines[:last])
-    assert any("Join" in line for line in lines[last:])
+    assert "SinglePartition" not in plan.toString().split("Join")[0]
 
 
 def test_requests_go_to_two_folders(spark, small, tmp_path):

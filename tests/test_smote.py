@@ -65,3 +65,15 @@ def test_output_is_balanced_and_interpolated(spark):
 def test_too_few_fraud_rows_returns_input(spark):
     df = spark.createDataFrame(_rows(0, 20)[:-1] + [(5000, 1, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0)], SCHEMA)
     assert smote(df).filter("synthetic").count() == 0
+
+
+def test_outliers_beside_equal_rows(spark):
+    same = (1, 5.0, 1000.0, 1000.0, 0.0, 0.0, 0.0)
+    far = [(100 + i, 1, 5.0, 3e9 * (i + 1), 1e3, 0.0, 0.0, 0.0) for i in range(3)]
+    rows = [(i, *same) for i in range(20)] + far + [(200 + i, 0, *same[1:]) for i in range(60)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    found = {r.seq: r.neighbours for r in nearest_neighbours(frame.filter("isFraud = 1")).collect()}
+    assert all(len(found[i]) == 5 and found[i][-1].distance == 0 for i in range(20))
+    assert {n.id for n in found[102][:2]} == {100, 101} and len(found[102]) == 5
+    out = smote(frame)
+    assert out.filter("isFraud = 1").count() == out.filter("isFraud = 0").count() == 60

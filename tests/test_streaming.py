@@ -7,6 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.plans.streams import stream_score_requests_ml
 from riskloom.session import run_dir
 from riskloom.sources import requests as rq
 from riskloom.sources.tables import model_cards, requests
@@ -131,3 +132,12 @@ def test_old_requests_that_land_late_are_all_counted(spark, small):
     want = st.score_requests(raw.dropDuplicates(["request_seq"])).count()
     assert st.read_output(spark, f"{out}/scored").count() == want
     assert spark.read.parquet(f"{out}/metrics").first().total_predictions == want
+
+
+def test_without_a_saved_model_the_rules_decide(spark, landing):
+    rows = stream_score_requests_ml(spark, landing, bundle=run_dir(spark, "no-model")).collect()
+    rules = {r.request_seq: r for r in st.score_requests(requests(spark, landing)).collect()}
+    assert len(rows) == len(rules) > 0
+    for r in rows:
+        assert (r.method, r.decision, r.fraud_probability, r.model_version, r.features_used) == (
+            "rule_based", rules[r.request_seq].decision, rules[r.request_seq].fraud_probability, None, 0)
