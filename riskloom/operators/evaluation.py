@@ -150,6 +150,23 @@ def roc_auc(pairs: DataFrame) -> DataFrame:
                F.col("a") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"))
 
 
+def areas(pairs: DataFrame, groups: list[str]) -> DataFrame:
+    """roc_auc and pr_auc (average precision) of every group of (label, score) pairs, both null unless
+    the group holds both labels. All groups share one prefix sum."""
+    counts = cut_lineage(pairs.groupBy(*groups, "score").agg(
+        F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg")))
+    below = exclusive_prefix_sum(counts, ["score"], {"pos_below": "pos", "neg_below": "neg"}, groups=groups,
+                                 materialize=False)
+    totals = counts.groupBy(*groups).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    tps, fps = F.col("P") - F.col("pos_below"), F.col("N") - F.col("neg_below")
+    pos, both = F.col("pos").cast("double"), (F.col("P") > 0) & (F.col("N") > 0)
+    return below.join(totals, groups).groupBy(*groups, "P", "N").agg(
+        F.sum(pos * (F.col("neg_below") + F.col("neg") / 2.0)).alias("area"),
+        F.sum(pos * F.try_divide(tps.cast("double"), tps + fps)).alias("steps")).select(
+        *groups, F.when(both, F.col("area") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
+        F.when(both, F.col("steps") / F.col("P")).alias("pr_auc"))
+
+
 def pr_curve(pairs: DataFrame) -> DataFrame:
     """Precision and recall at each distinct score ascending, then (1, 0) with no threshold."""
     pts = score_points(pairs)

@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("transfers", "model_scores", "model_cards", "transfer_requests", "upload_batches")
+TABLES = ("transfers", "model_scores", "model_cards", "model_tests", "transfer_requests", "upload_batches")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
