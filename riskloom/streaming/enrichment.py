@@ -21,7 +21,7 @@ ENRICHED_COLUMNS = ("request_seq", "received_at", "orig_txn_count", "orig_avg_am
                     "transactions_last_24h", "dest_txn_count", "dest_avg_amount")
 SIDES = (("nameOrig", "orig", (24,)), ("nameDest", "dest", ()))
 #: Folders of the history; each then holds a fixed share of the accounts.
-FOLDERS = 256
+FOLDERS = 64
 
 
 def _folder_of(account: str):
