@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.hashing import BLOCK, in_small_batches, mix, portions, stretches, utf8, windows
+from riskloom.llm.hashing import BLOCK, in_small_batches, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
 RANGE_BYTES = 6 << 20
@@ -97,6 +97,19 @@ def _digits(data: np.ndarray, is_open: np.ndarray, length: int, depth: int):
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _ranges(digit: np.ndarray, pieces: int, parts: int) -> np.ndarray:
+    """The range of each digit. Digits are the smallest of ``pieces`` neighbouring hashes and crowd near
+    zero, so low ranges are narrower and all hold about equally many.
+
+    Only products and sums are taken, which come out alike on every machine."""
+    rest = 1.0 - digit.astype(np.float64) / 2.0 ** 64
+    power = rest.copy()
+    for _ in range(pieces - 1):
+        power *= rest
+    share = 1.0 - ((pieces + 1) * power - (pieces - 1) * (power * rest)) / 2.0
+    return np.clip((share * parts).astype(np.int64), 0, parts - 1)
+
+
 def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
           ) -> Iterator[pa.RecordBatch]:
     """Packed digits of the open windows. ``depth`` 0 takes whole stretches as digits; from then
@@ -161,8 +174,7 @@ def _pass(batches: Iterator[pa.RecordBatch], length: int, depth: int, parts: int
             if len(docs):
                 add(int(ids[0]) % parts, True, none, docs, done, none)
         digit, doc, run, known = digit[asks], doc[asks], run[asks], known[asks]
-        # Digits are the smallest of several hashes, so they crowd near zero until mixed anew.
-        part = ((mix(digit) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        part = _ranges(digit, length - depth + 1 if depth else 1, parts)
         order = np.argsort(part, kind="stable")
         cuts = np.searchsorted(part[order], np.arange(parts + 1))
         for p in np.flatnonzero(np.diff(cuts)):
