@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.hashing import BLOCK, in_small_batches, portions, stretches, utf8, windows
 
 #: Bytes of text for each range of digits; its rows then take some tens of MB in a task.
-RANGE_BYTES = 6 << 20
+RANGE_BYTES = 16 << 20
 #: A run of windows as one number: start, window count (up to BLOCK), and whether it is removed.
 COUNT_BITS = 20
 
