@@ -1,4 +1,5 @@
-"""Jobs for investigators: frauds grouped into cases, and the reasons behind a model's score."""
+"""Jobs for investigators: frauds grouped into cases, the way of stolen money, and the reasons behind a
+model's score."""
 
 from __future__ import annotations
 
@@ -9,6 +10,7 @@ from riskloom.functions.numeric import no_nan
 from riskloom.operators import training as tr
 from riskloom.operators.components import groups_by_shared_keys
 from riskloom.operators.explanations import explain_scores, model_leaves
+from riskloom.operators.money_trail import money_trail
 from riskloom.plans.training import TRAIN_COLUMNS, published_bundle
 from riskloom.session import cut_lineage, run_dir
 from riskloom.sources.tables import ledger
@@ -36,6 +38,12 @@ def fraud_cases(spark: SparkSession, root: str, output: str | None = None) -> Da
         "first_step", "last_step")
 
 
+def follow_stolen_money(spark: SparkSession, root: str) -> DataFrame:
+    """Every transfer that may have moved the money of a confirmed fraud on, and who was paid, so that the
+    money can be frozen wherever it has gone."""
+    return money_trail(ledger(spark, root, ["step", "type", "amount", "nameOrig", "nameDest", "isFraud"]))
+
+
 def explain_model_scores(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:
     """Each transfer's score by the trained fraud model, with what every model input added to it."""
     path = bundle or published_bundle(spark, root)
