@@ -12,6 +12,7 @@ from riskloom.plans.training import published_bundle
 from riskloom.session import run_dir
 from riskloom.sources import requests as rq
 from riskloom.sources.tables import requests
+from riskloom.streaming import payments
 from riskloom.streaming import requests as st
 
 
@@ -43,6 +44,13 @@ def stream_metrics(spark: SparkSession, root: str, out: str | None = None) -> Da
         "total_predictions", "high_risk_count", "alert_rate", "avg_probability")
 
 
+def stream_payments_once(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Each payment of the request stream scored and counted once, with the number of its attempts."""
+    target = out or run_dir(spark, "stream-payments")
+    _run(payments.start_payments(spark, root, target))
+    return payments.payments_so_far(spark, target)
+
+
 def stream_model_refresh(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The model version live at each accepted request's arrival."""
     target = out or run_dir(spark, "stream-refresh")
