@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.config import tuning_grid
+from riskloom.functions.numeric import no_nan
 from riskloom.operators.ranking import exclusive_prefix_sum
 from riskloom.session import cut_lineage
 
@@ -167,6 +168,19 @@ def areas(pairs: DataFrame, groups: list[str]) -> DataFrame:
         F.when(both, F.col("steps") / F.col("P")).alias("pr_auc"))
 
 
+def feature_areas(rows: DataFrame, features: list[str], label: str = "isFraud") -> DataFrame:
+    """How well each feature alone tells positives apart: feature, missing (rows where it is null or NaN,
+    which do not count further), roc_auc. All features share one prefix sum."""
+    values = {name: no_nan(name) for name in features}
+    missing = rows.agg(F.array(*[
+        F.struct(F.lit(name).alias("feature"), F.count_if(value.isNull()).alias("missing"))
+        for name, value in values.items()]).alias("all")).select(F.inline("all"))
+    pairs = rows.select(F.col(label).alias("label"), F.inline(F.array(*[
+        F.struct(F.lit(name).alias("feature"), value.alias("score")) for name, value in values.items()])))
+    return missing.join(areas(pairs.filter("score is not null"), ["feature"]), "feature", "left").select(
+        "feature", "missing", "roc_auc")
+
+
 def pr_curve(pairs: DataFrame) -> DataFrame:
     """Precision and recall at each distinct score ascending, then (1, 0) with no threshold."""
     pts = score_points(pairs)
