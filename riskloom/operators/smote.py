@@ -30,6 +30,8 @@ NEIGHBOURS = 5
 BROADCAST_SOURCE_ROWS = 100_000
 #: Rows of one cell of the neighbour search.
 CELL_ROWS = 64
+#: Distances that differ by less than this share count as equal.
+SAME_DISTANCE = 1e-9
 UNIT = float(2 ** 53)
 
 
@@ -43,11 +45,13 @@ def _distance(features, left: str, right: str):
     return F.sqrt(sum((F.col(f"{left}{c}") - F.col(f"{right}{c}")) ** 2 for c in features))
 
 
-def nearest_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FEATURES,
-                       k: int = NEIGHBOURS) -> DataFrame:
-    """(id, neighbours): each row's k nearest other rows by Euclidean distance, nearest first,
-    as an array of structs (id, distance, features...). Exact; fewer when fewer rows exist."""
-    features = list(features)
+def _by_distance(id_col: str) -> Window:
+    return Window.partitionBy("a_" + id_col).orderBy("_d", "b_" + id_col)
+
+
+def _pairs_in_reach(points: DataFrame, id_col: str, features: list[str], k: int) -> DataFrame:
+    """Pairs of rows (columns a_... and b_...) with their distance _d. Each row a meets all rows that are
+    no farther than its k-th nearest, and some others."""
     spread = points.select(*[F.stddev_pop(c).alias(c) for c in features]).first()
     weights = [float(spread[c] or 0.0) for c in features]
     norm = sum(w * w for w in weights) ** 0.5 or 1.0
@@ -66,8 +70,7 @@ def nearest_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FE
         .withColumn("_near", F.col("a__pos") + F.col("_offset"))
     near = probes.join(side("b_", cols), F.col("_near") == F.col("b__pos"))
     near = near.withColumn("_d", _distance(features, "a_", "b_"))
-    by_row = Window.partitionBy("a_" + id_col).orderBy("_d", "b_" + id_col)
-    radius = (near.withColumn("_r", F.row_number().over(by_row)).filter(F.col("_r") <= k)
+    radius = (near.withColumn("_r", F.row_number().over(_by_distance(id_col))).filter(F.col("_r") <= k)
               .groupBy("a_" + id_col).agg(F.max("_d").alias("_radius")))
     # Band join. Cells hold equally many rows in projection order, so none is empty and none is
     # crowded however the values lie; a row probes the cells from the first row in its band to the last.
@@ -86,14 +89,41 @@ def nearest_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FE
     pairs = queries.join(targets, "_cell").filter(
         (F.col("a_" + id_col) != F.col("b_" + id_col))
         & (F.abs(F.col("b__p") - F.col("a__p")) <= reach))
-    pairs = pairs.withColumn("_d", _distance(features, "a_", "b_"))
-    ranked = pairs.withColumn("_r", F.row_number().over(by_row)).filter(F.col("_r") <= k)
+    return pairs.withColumn("_d", _distance(features, "a_", "b_"))
+
+
+def nearest_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FEATURES,
+                       k: int = NEIGHBOURS) -> DataFrame:
+    """(id, neighbours): each row's k nearest other rows by Euclidean distance, nearest first,
+    as an array of structs (id, distance, features...). Exact; fewer when fewer rows exist."""
+    features = list(features)
+    pairs = _pairs_in_reach(points, id_col, features, k)
+    ranked = pairs.withColumn("_r", F.row_number().over(_by_distance(id_col))).filter(F.col("_r") <= k)
     entry = F.struct(F.col("_d").alias("distance"), F.col("b_" + id_col).alias("id"),
                      *[F.col(f"b_{c}").alias(c) for c in features])
     return ranked.groupBy(F.col("a_" + id_col).alias(id_col)).agg(
         F.array_sort(F.collect_list(entry)).alias("neighbours"))
 
 
+def possible_neighbours(points: DataFrame, id_col: str = "seq", features=SMOTE_FEATURES,
+                        k: int = NEIGHBOURS) -> DataFrame:
+    """(id, nearer, tied) for every row: the ids closer than its k-th nearest other row, and those as far
+    as that one, up to a relative ``SAME_DISTANCE``. Any k of them with all of ``nearer`` are k nearest
+    neighbours. With k other rows or fewer, the farthest counts as the k-th."""
+    mine, d = "a_" + id_col, F.col("_d")
+    ranked = _pairs_in_reach(points, id_col, list(features), k).withColumn(
+        "_r", F.row_number().over(_by_distance(id_col)))
+    kth = F.max(F.when(F.col("_r") <= k, d)).over(Window.partitionBy(mine))
+    near = ranked.withColumn("_kth", kth).filter(d <= F.col("_kth") * (1 + SAME_DISTANCE))
+    closer = d < F.col("_kth") * (1 - SAME_DISTANCE)
+    lists = near.groupBy(F.col(mine).alias(id_col)).agg(
+        F.array_sort(F.collect_list(F.when(closer, F.col("b_" + id_col)))).alias("nearer"),
+        F.array_sort(F.collect_list(F.when(~closer, F.col("b_" + id_col)))).alias("tied"))
+    none = F.array().cast("array<bigint>")
+    return points.select(id_col).join(lists, id_col, "left").select(
+        id_col, F.coalesce("nearer", none).alias("nearer"), F.coalesce("tied", none).alias("tied"))
+
+
 def _uniform(seed: int, g, salt: int):
     """A reproducible uniform number in [0, 1) from a seeded hash of index g."""
     return F.pmod(F.xxhash64(F.lit(seed), g, F.lit(salt)), F.lit(2 ** 53)).cast("double") / UNIT

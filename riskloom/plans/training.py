@@ -13,7 +13,9 @@ from riskloom.operators import encoding
 from riskloom.operators import evaluation as ev
 from riskloom.operators import training as tr
 from riskloom.operators.features import training_features
-from riskloom.operators.smote import SMOTE_FEATURES, smote
+from riskloom.operators.smote import (
+    NEIGHBOURS, SMOTE_FEATURES, coerce_features, possible_neighbours, smote,
+)
 from riskloom.session import cut_lineage, run_dir
 from riskloom.sources.tables import ledger
 
@@ -22,6 +24,8 @@ TRAIN_COLUMNS = ("isFraud", "step", "type", "amount", "oldbalanceOrg", "newbalan
 DEFAULT_MODEL = "xgboost"
 N_ESTIMATORS = 40
 MAX_DEPTH = 5
+#: Above this many fraud rows, twice as many neighbours are acceptable in oversampling.
+MANY_FRAUDS = 10_000
 
 
 def stratified_split(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -46,6 +50,26 @@ def smote_oversample(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -
     return out.select("seq", "synthetic", "isFraud", *SMOTE_FEATURES)
 
 
+def smote_oversample_exact_check(spark: SparkSession, root: str, seed: int = DEFAULT_SEED,
+                                 output: str | None = None) -> DataFrame:
+    """For each fraud row of the train split, the neighbours that oversampling may use, those that it
+    used, and how many synthetic rows start from it.
+
+    Every synthetic row goes to a table below ``output`` with the rows it lies between (src_id, nb_id) and
+    its position between them (u)."""
+    rows = ledger(spark, root, TRAIN_COLUMNS)
+    train = cut_lineage(tr.stratified_split(rows, seed=seed).filter(F.col("split") == "train"))
+    target = output or run_dir(spark, "synthetic-frauds")
+    smote(train, seed=seed, keep_sources=True).filter("synthetic").write.parquet(target)
+    frauds = coerce_features(train.filter("isFraud = 1")).select("seq", *SMOTE_FEATURES)
+    k = NEIGHBOURS if frauds.count() <= MANY_FRAUDS else 2 * NEIGHBOURS
+    used = spark.read.parquet(target).groupBy(F.col("src_id").alias("seq")).agg(
+        F.array_sort(F.collect_set("nb_id")).alias("used"), F.count(F.lit(1)).alias("synthetic_rows"))
+    return possible_neighbours(frauds, k=k).join(used, "seq", "left").select(
+        "seq", "nearer", "tied", F.coalesce("used", F.array().cast("array<bigint>")).alias("used"),
+        F.coalesce("synthetic_rows", F.lit(0)).alias("synthetic_rows"))
+
+
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
     """The weights of the train split, which follow from its size in each label."""
     return tr.class_weights(tr.split_sizes(ledger(spark, root, ["isFraud"])), rows="_train_n")

@@ -6,7 +6,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.smote import SMOTE_FEATURES, nearest_neighbours, smote
+from riskloom.operators.smote import SMOTE_FEATURES, nearest_neighbours, possible_neighbours, smote
+from riskloom.plans.training import smote_oversample_exact_check
 
 
 def _rows(n_fraud, n_ok, seed=11):
@@ -77,3 +78,25 @@ def test_outliers_beside_equal_rows(spark):
     assert {n.id for n in found[102][:2]} == {100, 101} and len(found[102]) == 5
     out = smote(frame)
     assert out.filter("isFraud = 1").count() == out.filter("isFraud = 0").count() == 60
+
+
+def test_possible_neighbours_hold_all_ties(spark):
+    # Rows on a grid have many neighbours at equal distances, and some rows are equal.
+    points = {i: (float(i % 5), float(i // 5 % 4), 0.0, 0.0, 0.0, 0.0) for i in range(45)}
+    frame = spark.createDataFrame([(i, 1, *p) for i, p in points.items()], SCHEMA)
+    for r in possible_neighbours(frame).collect():
+        others = sorted((math.dist(points[r.seq], p), i) for i, p in points.items() if i != r.seq)
+        fifth = others[4][0]
+        assert r.nearer == sorted(i for d, i in others if d < fifth - 1e-9)
+        assert r.tied == sorted(i for d, i in others if abs(d - fifth) <= 1e-9)
+    alone = possible_neighbours(frame.filter("seq = 3")).collect()
+    assert [tuple(r) for r in alone] == [(3, [], [])]
+
+
+def test_oversampling_uses_possible_neighbours_only(spark, medium):
+    rows = smote_oversample_exact_check(spark, medium).collect()
+    assert len(rows) > 20 and sum(r.synthetic_rows for r in rows) > 1000
+    for r in rows:
+        used = set(r.used)
+        assert used <= set(r.nearer) | set(r.tied)
+        assert len(used - set(r.nearer)) <= 5 - len(r.nearer) <= len(r.tied)
