@@ -1,6 +1,7 @@
 """Exact stratified split, class weights, model training and bundles, feature state."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.config import tuning_grid
 from riskloom.operators import encoding, training as tr
@@ -87,3 +88,11 @@ def test_full_training_table_has_71_features(spark, small):
     table = training_features(ledger(spark, small))
     assert len(feature_columns(table)) == 71
     assert table.count() == ledger(spark, small, []).count()
+
+
+def test_fitting_reads_small_portions(spark, small):
+    whole = plans.split_ledger(spark, small)
+    dealt = plans.split_ledger(spark, small, rows_per_task=50)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == whole.count() and max(sizes) < 100
+    assert sorted(dealt.select("seq", "split").collect()) == sorted(whole.select("seq", "split").collect())
