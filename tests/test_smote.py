@@ -6,7 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.smote import SMOTE_FEATURES, nearest_neighbours, possible_neighbours, smote
+from riskloom.operators.smote import (
+    SMOTE_FEATURES, nearest_neighbours, possible_neighbours, smote,
+)
 from riskloom.plans.training import smote_oversample_exact_check
 
 
@@ -100,3 +102,17 @@ def test_oversampling_uses_possible_neighbours_only(spark, medium):
         used = set(r.used)
         assert used <= set(r.nearer) | set(r.tied)
         assert len(used - set(r.nearer)) <= 5 - len(r.nearer) <= len(r.tied)
+
+
+def test_neighbours_are_found_across_cells(spark):
+    rng = random.Random(5)
+    points = {i: tuple(rng.choice([rng.uniform(0, 100), 7.0]) for _ in range(6)) for i in range(150)}
+    points |= {150 + i: (7.0,) * 6 for i in range(20)} | {170: (1e7, 0.0, 0.0, 0.0, 0.0, 0.0)}
+    frame = spark.createDataFrame([(i, 1, *p) for i, p in points.items()], SCHEMA)
+    nearest = {r.seq: r.neighbours for r in nearest_neighbours(frame, cell_rows=16).collect()}
+    for r in possible_neighbours(frame, cell_rows=16).collect():
+        others = sorted((math.dist(points[r.seq], p), i) for i, p in points.items() if i != r.seq)
+        assert [n.distance for n in nearest[r.seq]] == pytest.approx([d for d, _ in others[:5]])
+        fifth = others[4][0]
+        assert r.nearer == sorted(i for d, i in others if d < fifth * (1 - 1e-9))
+        assert r.tied == sorted(i for d, i in others if abs(d - fifth) <= 1e-9 * fifth)
