@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators.smote import (
-    SMOTE_FEATURES, nearest_neighbours, possible_neighbours, smote,
+    SMOTE_FEATURES, _near_pairs, nearest_neighbours, possible_neighbours, smote,
 )
 from riskloom.plans.training import smote_oversample_exact_check
 
@@ -116,3 +116,12 @@ def test_neighbours_are_found_across_cells(spark):
         fifth = others[4][0]
         assert r.nearer == sorted(i for d, i in others if d < fifth * (1 - 1e-9))
         assert r.tied == sorted(i for d, i in others if abs(d - fifth) <= 1e-9 * fifth)
+
+
+def test_pairs_beyond_the_nearest_are_not_kept(spark):
+    # All rows are equal along the main direction, so a projection alone rules out no pair.
+    rng = random.Random(6)
+    rows = [(i, 1, 5.0, 1e6 * (i % 2), *(rng.uniform(0, 9) for _ in range(4))) for i in range(400)]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    pairs = _near_pairs(frame, "seq", list(SMOTE_FEATURES), 5, True, 100)
+    assert pairs.count() <= 400 * 5 * 4
