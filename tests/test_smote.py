@@ -6,10 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import training
 from riskloom.operators.smote import (
     SMOTE_FEATURES, _near_pairs, nearest_neighbours, possible_neighbours, smote,
 )
-from riskloom.plans.training import smote_oversample_exact_check
+from riskloom.plans.training import smote_oversample, smote_oversample_exact_check
 
 
 def _rows(n_fraud, n_ok, seed=11):
@@ -125,3 +126,13 @@ def test_pairs_beyond_the_nearest_are_not_kept(spark):
     frame = spark.createDataFrame(rows, SCHEMA)
     pairs = _near_pairs(frame, "seq", list(SMOTE_FEATURES), 5, True, 100)
     assert pairs.count() <= 400 * 5 * 4
+
+
+def test_oversampling_reads_small_portions(spark, small, monkeypatch):
+    read, split = [], training.stratified_split
+    monkeypatch.setattr(training, "stratified_split", lambda rows, **how: read.append(rows) or split(rows, **how))
+    balanced = {r.isFraud: r["count"] for r in smote_oversample(spark, small, rows_per_task=50)
+                .groupBy("isFraud").count().collect()}
+    assert balanced[0] == balanced[1] > 50
+    sizes = [r["count"] for r in read[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) > 5 and max(sizes) < 100
