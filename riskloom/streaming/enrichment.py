@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.histories import TOTALS, known_history, moments, totals_before
+from riskloom.session import cut_lineage
 from riskloom.sources.tables import ledger
 from riskloom.streaming.requests import (
     _file_system, _write_batch, checked_requests, read_table_stream, unseen_requests,
@@ -62,9 +63,11 @@ def start_enrichment(spark: SparkSession, root: str, out: str, available_now: bo
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with unseen_requests(batch, out, "enrichment", batch_id) as new:
-            accepted = checked_requests(new).filter("accepted").select(
-                "request_seq", "received_at", "nameOrig", "nameDest")
-            _write_batch(enriched(accepted, f"{out}/_histories"), f"{out}/enriched", batch_id)
+            # Each step below reads the requests again, and a filter on the verdict would parse a body
+            # once for every check. So the verdicts are written down first.
+            checked = cut_lineage(checked_requests(new).select(
+                "request_seq", "received_at", "nameOrig", "nameDest", "accepted"))
+            _write_batch(enriched(checked.filter("accepted").drop("accepted"), f"{out}/_histories"), f"{out}/enriched", batch_id)
 
     writer = requests.writeStream.foreachBatch(write).option(
         "checkpointLocation", f"{out}/_checkpoints/enrichment")
