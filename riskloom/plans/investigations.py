@@ -12,7 +12,7 @@ from riskloom.operators.components import groups_by_shared_keys
 from riskloom.operators.explanations import explain_scores, model_leaves
 from riskloom.operators.money_trail import money_trail
 from riskloom.plans.training import TRAIN_COLUMNS, published_bundle
-from riskloom.session import cut_lineage, run_dir
+from riskloom.session import ROWS_PER_TASK, cut_lineage, run_dir
 from riskloom.sources.tables import ledger
 
 
@@ -41,7 +41,8 @@ def fraud_cases(spark: SparkSession, root: str, output: str | None = None) -> Da
 def follow_stolen_money(spark: SparkSession, root: str) -> DataFrame:
     """Every transfer that may have moved the money of a confirmed fraud on, and who was paid, so that the
     money can be frozen wherever it has gone."""
-    return money_trail(ledger(spark, root, ["step", "type", "amount", "nameOrig", "nameDest", "isFraud"]))
+    columns = ["step", "type", "amount", "nameOrig", "nameDest", "isFraud"]
+    return money_trail(ledger(spark, root, columns, ROWS_PER_TASK))
 
 
 def explain_model_scores(spark: SparkSession, root: str, bundle: str | None = None) -> DataFrame:

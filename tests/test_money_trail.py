@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from riskloom.operators import money_trail as trails
 from riskloom.operators.money_trail import money_trail
 from riskloom.plans.investigations import follow_stolen_money
 from riskloom.sources.tables import ledger
@@ -67,3 +68,12 @@ def test_ledger_equals_plain_search(spark, request, tables):
     assert sum(r[1] == 0 for r in got) == frauds > 0
     if tables == "small":
         assert got == plain_trail(near.collect())
+
+
+def test_many_arrivals_are_not_broadcast(spark, monkeypatch):
+    chain = [(i, 1 + i, "TRANSFER", 10.0, f"C{i}", f"C{i + 1}", int(i == 0)) for i in range(4)]
+    frame = spark.createDataFrame(chain, SCHEMA)
+    monkeypatch.setattr(trails, "BROADCAST_ROWS", 10)
+    found = money_trail(frame, rows_per_task=1)
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.seq, r.hops) for r in found.collect()) == [(i, i) for i in range(4)]
