@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import quality
+from riskloom.session import ROWS_PER_TASK
 from riskloom.sources.tables import ledger, read_table
 
 
@@ -47,8 +48,10 @@ def type_counts(spark: SparkSession, root: str) -> DataFrame:
     return quality.type_counts(ledger(spark, root, ["type"]))
 
 
-def column_profile(spark: SparkSession, root: str) -> DataFrame:
-    return quality.column_profile(ledger(spark, root))
+def column_profile(spark: SparkSession, root: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Type, size and distinct values of each column. Counting distinct values holds every row once per
+    column, so tasks get bounded portions of the ledger."""
+    return quality.column_profile(ledger(spark, root, rows_per_task=rows_per_task))
 
 
 def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -57,4 +60,4 @@ def approx_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def narrow_types(spark: SparkSession, root: str) -> DataFrame:
-    return quality.narrow_types(ledger(spark, root))
+    return quality.narrow_types(ledger(spark, root, rows_per_task=ROWS_PER_TASK))

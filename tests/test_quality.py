@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from riskloom.operators import quality
-from riskloom.sources.tables import read_table
+from riskloom.plans import ledger_quality
+from riskloom.sources.tables import ledger, read_table
 from tests.helpers import transfers
 
 
@@ -32,3 +33,11 @@ def test_validation_report_on_clean_rows_is_empty(spark):
     df = transfers(spark, [(1, "PAYMENT", 10.0, 20.0, 10.0, 0.0, 0.0)]).withColumns(
         {"isFraud": F.lit(1), "transaction_id": F.lit("T1")})
     assert quality.validation_report(df).count() == 0
+
+
+def test_distinct_values_are_counted_in_small_portions(spark, small):
+    rows = ledger(spark, small, rows_per_task=50)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == ledger(spark, small).count() and max(sizes) < 100
+    whole, dealt = (ledger_quality.column_profile(spark, small, rows_per_task=n) for n in (10**9, 50))
+    assert sorted(whole.collect()) == sorted(dealt.collect())
