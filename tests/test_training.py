@@ -96,3 +96,13 @@ def test_fitting_reads_small_portions(spark, small):
     sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == whole.count() and max(sizes) < 100
     assert sorted(dealt.select("seq", "split").collect()) == sorted(whole.select("seq", "split").collect())
+
+
+def test_fitting_reads_small_portions_of_a_ledger_with_few(spark, tmp_path):
+    rows = spark.range(1000).selectExpr(
+        "id AS seq", "int(id % 50 = 0) AS isFraud", "int(id) AS step", "'TRANSFER' AS type", "double(id) AS amount",
+        *[f"0D AS {c}" for c in ("oldbalanceOrg", "newbalanceOrig", "oldbalanceDest", "newbalanceDest")])
+    rows.write.parquet(f"{tmp_path}/transfers.parquet")
+    dealt = plans.split_ledger(spark, str(tmp_path), rows_per_task=500)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 500
